@@ -79,13 +79,12 @@ def previous_value(
     a bucket's first row takes the last value of the key's previous bucket
     from a per-bucket summary, which has at most one row per bucket.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
-    rows = df.withColumn("_bucket", bucket)
+    base = df.withColumn("_bucket", F.expr(f"CAST({order_col} AS BIGINT) div {int(bucket_width)}"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    rows = rows.withColumn("_prev", F.lag(value_col).over(in_bucket)).withColumn(
+    rows = base.withColumn("_lag_in_bucket", F.lag(value_col).over(in_bucket)).withColumn(
         "_first", F.row_number().over(in_bucket) == 1
     )
-    summary = rows.groupBy(*keys, "_bucket").agg(
+    summary = base.groupBy(*keys, "_bucket").agg(
         F.max_by(value_col, order_col).alias("_last")
     )
     summary = summary.withColumn(
@@ -93,5 +92,5 @@ def previous_value(
     ).select(*keys, "_bucket", "_carry")
     out = rows.join(summary, [*keys, "_bucket"], "left")
     return out.withColumn(
-        out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    ).drop("_bucket", "_prev", "_first", "_carry")
+        out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag_in_bucket"))
+    ).drop("_bucket", "_lag_in_bucket", "_first", "_carry")
