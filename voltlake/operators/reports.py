@@ -115,17 +115,16 @@ def failed_session_telemetry(failed_sessions: DataFrame, readings: DataFrame) ->
 def above_average(completed: DataFrame) -> DataFrame:
     """Completed sessions whose energy is strictly above the mean of all of them.
 
-    The mean is compared exactly as ``energy * count > sum``; the one-row
-    total is broadcast to every partition.
+    The mean is compared exactly as ``energy * count > sum``. Sum and count
+    are scalar subqueries over the same aggregate, which Spark computes once
+    and hands to every task as a constant.
     """
     totals = completed.agg(
         F.sum("energy_kwh").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
-    return (
-        completed.crossJoin(F.broadcast(totals))
-        .where(F.col("energy_kwh") * F.col("_n").cast("decimal(20,0)") > F.col("_sum"))
-        .drop("_sum", "_n")
-    )
+    total = totals.select("_sum").scalar()
+    count = totals.select(F.col("_n").cast("decimal(20,0)")).scalar()
+    return completed.where(F.col("energy_kwh") * count > total)
 
 
 def session_telemetry_stats(readings: DataFrame) -> DataFrame:

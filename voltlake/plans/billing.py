@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.operators import billing as B
+from voltlake.operators.rows import run_now, run_user
 from voltlake.sources.tables import Tables
 
 SESSION_KEY = B.SESSION_KEY
@@ -20,17 +21,6 @@ def _billed(t: Tables) -> DataFrame:
                              t.raw("tariffs"))
 
 
-def run_now(now=None):
-    """The run's clock at whole seconds, or a fixed time for repeatable runs."""
-    if now is None:
-        return F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
-    return F.lit(now).cast("timestamp_ntz")
-
-
-def run_user(user=None):
-    return F.current_user() if user is None else F.lit(user)
-
-
 def assign_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tariff id of every distinct session from start year, hour and connector power."""
     t = Tables(spark, source_dir)
