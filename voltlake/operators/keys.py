@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltlake.session import checkpoint_root
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -27,6 +29,7 @@ def assign_surrogate_keys(
     row for a repeatable numbering; ids are consecutive in any case.
     """
     order = _cols(order_by)
+    checkpoint_root(df.sparkSession)
     ranked = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
