@@ -108,7 +108,7 @@ def read_range_partitioned(spark: SparkSession, path: str,
 
 
 def write_sorted(df: DataFrame, path: str, cluster_by: list[str], order_by: list[str],
-                 partitions: int | None = None) -> None:
+                 partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned on ``cluster_by`` and sorted by ``order_by`` in each file.
 
     Range partitioning gives each file a narrow, non-overlapping slice of the
@@ -120,7 +120,7 @@ def write_sorted(df: DataFrame, path: str, cluster_by: list[str], order_by: list
     (
         df.repartitionByRange(n, *cluster_by)
         .sortWithinPartitions(*order_by)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .parquet(path)
     )
 
@@ -212,3 +212,83 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(cur[table])
+
+    def read_any(self, table: str, schema: StructType) -> DataFrame | None:
+        """The published ``table``, or None when it has never been published."""
+        cur = self.current() or {}
+        if table == "charging_sessions":
+            return self.read_sessions(schema) if any(k.startswith(SESSIONS_RANGE_KEY)
+                                                     for k in cur) else None
+        return self.spark.read.schema(schema).parquet(cur[table]) if table in cur else None
+
+    def path_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p)
+
+    def is_file(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+    def write_sessions(self, version: str, sessions: DataFrame,
+                       positions: list[int] | None = None) -> dict[str, str]:
+        """Write the given start ranges of ``sessions``; return their marker entries.
+
+        Only the ranges in ``positions`` (all four by default) are written;
+        the others keep their published folders, so a change to a few
+        sessions rewrites only the ranges that hold them.
+        """
+        positions = sorted(positions or [pos for _, pos, _ in RANGE_BOUNDS])
+        path = self.table_path(version, "charging_sessions")
+        ranged = sessions.withColumn(RANGE_COLUMN, range_position(F.col("session_start")))
+        (
+            ranged.where(F.col(RANGE_COLUMN).isin(positions))
+            .sortWithinPartitions(RANGE_COLUMN, "session_start", "session_id")
+            .write.partitionBy(RANGE_COLUMN).parquet(path)
+        )
+        return {f"{SESSIONS_RANGE_KEY}{p}": f"{path}/{RANGE_COLUMN}={p}" for p in positions}
+
+    def read_sessions(self, schema: StructType, positions: list[int] | None = None) -> DataFrame:
+        """The published session ranges (all, or those in ``positions``) as one table."""
+        cur = self.current() or {}
+        frames = []
+        for key, path in sorted(cur.items()):
+            if not key.startswith(SESSIONS_RANGE_KEY):
+                continue
+            if positions is not None and int(key[len(SESSIONS_RANGE_KEY):]) not in positions:
+                continue
+            if self.path_exists(path):
+                frames.append(self.spark.read.schema(schema).parquet(path))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def highest_issued(self, table: str) -> int:
+        """Highest id ever issued for ``table`` in this warehouse, 0 if none."""
+        cur = self.current() or {}
+        key = f"{ISSUED_KEY}{table}"
+        if key not in cur:
+            return 0
+        row = self.spark.read.schema("highest_id long").json(cur[key]).agg(
+            F.max("highest_id")).first()
+        return row[0] or 0
+
+    def write_issued(self, version: str, table: str, highest: Column | int,
+                     ids: DataFrame, column: str) -> dict[str, str]:
+        """Record the highest id issued for ``table``: the batch's top id or ``highest``."""
+        path = self.table_path(version, f"_issued_{table}")
+        prev = highest if isinstance(highest, Column) else F.lit(highest)
+        ids.agg(F.greatest(F.coalesce(F.max(column), F.lit(0)), prev).cast("long")
+                .alias("highest_id")).coalesce(1).write.json(path)
+        return {f"{ISSUED_KEY}{table}": path}
+
+
+# Marker keys of the four session ranges and of the issued-id records.
+SESSIONS_RANGE_KEY = "charging_sessions@"
+ISSUED_KEY = "issued@"
