@@ -323,3 +323,54 @@ def apply_status_changes(spark: SparkSession, source_dir: str,
     paths["transitions"] = out_path
     wh.publish(version, paths)
     return spark.read.parquet(out_path)
+
+
+# ------------------------------------------------ results as SQL, for tests
+
+def _tariffed_sql() -> str:
+    from voltlake.plans.billing import _TARIFFED_SQL
+    return _TARIFFED_SQL
+
+
+REVIEW_UNPAID_SESSIONS_SQL = _tariffed_sql() + """
+SELECT session_id, session_start, total_cost, first_name, last_name,
+       total_cost >= 75 AS escalated
+FROM unpaid
+"""
+
+INGEST_CHARGING_SESSIONS_SQL = _tariffed_sql() + """
+SELECT b.session_id, b.session_start, b.customer_id, b.vehicle_id, b.connector_id, b.tariff_id,
+       b.session_end, b.session_status, b.payment_status, b.energy_kwh, b.total_cost,
+       CAST(CASE WHEN b.session_start < TIMESTAMP '2025-01-01 00:00:00' THEN 1
+                 WHEN b.session_start < TIMESTAMP '2026-01-01 00:00:00' THEN 2
+                 WHEN b.session_start < TIMESTAMP '2027-01-01 00:00:00' THEN 3 ELSE 4 END
+            AS INTEGER) AS partition_position
+FROM ts JOIN b ON b.session_id = ts.session_id AND b.session_start = ts.session_start
+WHERE ts.session_id IS NOT NULL AND ts.session_start IS NOT NULL AND ts.customer_id IS NOT NULL
+  AND ts.vehicle_id IS NOT NULL AND ts.connector_id IS NOT NULL AND ts.energy_kwh IS NOT NULL
+  AND ts.session_status IN ('STARTED', 'COMPLETED', 'FAILED', 'CANCELLED')
+  AND ts.payment_status IN ('PENDING', 'PAID', 'OVERDUE', 'WAIVED')
+  AND EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = ts.customer_id)
+  AND EXISTS (SELECT 1 FROM vehicles v WHERE v.vehicle_id = ts.vehicle_id)
+  AND EXISTS (SELECT 1 FROM connectors k WHERE k.connector_id = ts.connector_id)
+  AND EXISTS (SELECT 1 FROM tariffs t WHERE t.tariff_id = ts.tariff_id)
+"""
+
+INGEST_METER_READINGS_SQL = """
+SELECT DISTINCT r.* FROM meter_readings r
+WHERE r.reading_id IS NOT NULL AND r.reading_time IS NOT NULL
+  AND EXISTS (SELECT 1 FROM charging_sessions s
+              WHERE s.session_id = r.session_id AND s.session_start = r.session_start)
+"""
+
+INGEST_MAINTENANCE_TICKETS_SQL = """
+SELECT DISTINCT m.* FROM maintenance_tickets m
+WHERE m.ticket_id IS NOT NULL AND m.connector_id IS NOT NULL AND m.reported_at IS NOT NULL
+  AND m.issue_code IS NOT NULL
+  AND m.severity_level IN ('LOW', 'MEDIUM', 'HIGH', 'CRITICAL')
+  AND m.ticket_status IN ('OPEN', 'IN_PROGRESS', 'RESOLVED', 'CLOSED')
+  AND length(m.issue_code) <= 50
+  AND (m.technician_name IS NULL OR length(m.technician_name) <= 100)
+  AND (m.notes IS NULL OR length(m.notes) <= 1000)
+  AND EXISTS (SELECT 1 FROM connectors c WHERE c.connector_id = m.connector_id)
+"""
