@@ -374,3 +374,81 @@ WHERE m.ticket_id IS NOT NULL AND m.connector_id IS NOT NULL AND m.reported_at I
   AND (m.notes IS NULL OR length(m.notes) <= 1000)
   AND EXISTS (SELECT 1 FROM connectors c WHERE c.connector_id = m.connector_id)
 """
+
+
+# ------------------------------------------------------------ full refresh
+
+REBUILD_ORDER = [
+    "customers", "stations", "tariffs", "vehicles", "connectors", "charging_sessions",
+    "meter_readings", "maintenance_tickets", "session_audit_log",
+]
+
+
+def rebuild_warehouse(spark: SparkSession, source_dir: str, target: str | None = None,
+                      buckets: int = 16) -> DataFrame:
+    """Validate all nine raw tables in dependency order and publish them together.
+
+    Rows breaking a rule, or whose reference finds no accepted parent, go
+    to ``<target>/quarantine/<version>/<table>``. Sessions are billed and
+    stored in four start ranges, sorted by status and start; readings are
+    sorted by session start, session and time; stations and connectors are
+    bucketed on ``station_id``; connectors carry the refreshed status.
+    Returns the number of rows published per table.
+    """
+    target = _target(spark, target, "warehouse")
+    wh = W.Warehouse(spark, target)
+    version = wh.new_version()
+    t = Tables(spark, source_dir)
+    accepted: dict[str, DataFrame] = {}
+    paths: dict[str, str] = {}
+    for table in REBUILD_ORDER:
+        rows = t.distinct(table)
+        if table == "charging_sessions":
+            rows = B.assign_tariff(rows, accepted["connectors"])
+        parents = {fk: accepted[p] for fk, p in PARENT_KEYS.get(table, {}).items()}
+        flagged = LD.flag_rows(rows, table, parents).checkpoint()
+        LD.quarantined(flagged).write.parquet(f"{target}/quarantine/{version}/{table}")
+        good = LD.accepted(flagged)
+        if table == "charging_sessions":
+            billed = B.bill_sessions(good, accepted["tariffs"]).select(*BILLED_COLUMNS)
+            paths.update(wh.write_sessions(
+                version, billed, order_by=("session_status", "session_start", "session_id")))
+            accepted[table] = _version_sessions(wh, version)
+            continue
+        if table == "connectors":
+            # Written after the tickets, with the refreshed status.
+            accepted[table] = good.checkpoint()
+            continue
+        path = wh.table_path(version, table)
+        if table == "meter_readings":
+            order = ["session_start", "session_id", "reading_time", "reading_id"]
+            W.write_sorted(good, path, cluster_by=order, order_by=order)
+        elif table == "stations":
+            W.write_bucketed(good, f"stations_{version.replace('-', '_')}", path, "station_id",
+                             buckets)
+        else:
+            good.write.parquet(path)
+        paths[table] = path
+        accepted[table] = spark.read.schema(SCHEMAS[table]).parquet(path)
+    refreshed = S.refresh_connector_status(
+        accepted["connectors"], accepted["charging_sessions"], accepted["maintenance_tickets"])
+    paths["connectors"] = wh.table_path(version, "connectors")
+    W.write_bucketed(refreshed, f"connectors_{version.replace('-', '_')}", paths["connectors"],
+                     "station_id", buckets)
+    wh.publish(version, paths)
+    counts = []
+    for table in REBUILD_ORDER:
+        df = (_version_sessions(wh, version) if table == "charging_sessions"
+              else spark.read.schema(SCHEMAS[table]).parquet(paths[table]))
+        counts.append(df.agg(F.lit(table).alias("table_name"),
+                             F.count(F.lit(1)).alias("row_count")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def _version_sessions(wh: W.Warehouse, version: str) -> DataFrame:
+    """The sessions written in ``version``, all ranges."""
+    return W.read_range_partitioned(wh.spark, wh.table_path(version, "charging_sessions"),
+                                    BILLED_SESSIONS).drop(W.RANGE_COLUMN)

@@ -234,7 +234,9 @@ class Warehouse:
         return fs.exists(p) and fs.getFileStatus(p).isFile()
 
     def write_sessions(self, version: str, sessions: DataFrame,
-                       positions: list[int] | None = None) -> dict[str, str]:
+                       positions: list[int] | None = None,
+                       order_by: tuple[str, ...] = ("session_start", "session_id"),
+                       ) -> dict[str, str]:
         """Write the given start ranges of ``sessions``; return their marker entries.
 
         Only the ranges in ``positions`` (all four by default) are written;
@@ -246,7 +248,7 @@ class Warehouse:
         ranged = sessions.withColumn(RANGE_COLUMN, range_position(F.col("session_start")))
         (
             ranged.where(F.col(RANGE_COLUMN).isin(positions))
-            .sortWithinPartitions(RANGE_COLUMN, "session_start", "session_id")
+            .sortWithinPartitions(RANGE_COLUMN, *order_by)
             .write.partitionBy(RANGE_COLUMN).parquet(path)
         )
         return {f"{SESSIONS_RANGE_KEY}{p}": f"{path}/{RANGE_COLUMN}={p}" for p in positions}
