@@ -224,14 +224,36 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([_profile(df, t, exact=True) for t, df in tables.items()])
 
 
-def approx_profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def _approx_profile(df: DataFrame, table: str, rsd: float) -> DataFrame:
+    """Rows, NULLs and a HyperLogLog distinct estimate per column of one table.
+
+    The table is unpivoted into (column, value as text) pairs and grouped by
+    column, so each column has one sketch: every task merges its rows into
+    one partial sketch per column and only those cross the shuffle.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"))
+        for f in df.schema.fields
+    ])
+    return (
+        df.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("n_rows"),
+             F.count_if(F.col("v").isNull()).alias("n_nulls"),
+             F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"))
+        .select(F.lit(table).alias("table_name"), "column_name", "n_rows", "n_nulls",
+                "approx_distinct")
+    )
+
+
+def approx_profile_tables(tables: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
     """Column profile with exact counts and sketch-based distinct counts.
 
-    Each table is one scan with one partial aggregate per task; the distinct
-    counts come from HyperLogLog sketches (1 % relative error), so the cost
-    does not grow with the number of distinct values.
+    The distinct counts come from HyperLogLog sketches (``rsd`` relative
+    standard error), so the cost does not grow with the number of distinct
+    values and no distinct values are shuffled.
     """
-    return _union([_profile(df, t, exact=False) for t, df in tables.items()])
+    return _union([_approx_profile(df, t, rsd) for t, df in tables.items()])
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
