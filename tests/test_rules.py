@@ -117,7 +117,7 @@ def test_payment_review_escalates_once(spark, billing_dir):
     assert escalated == {7, 8}
     assert {r.session_id for r in first} == {7, 8, 9}
     wh = W.Warehouse(spark, target)
-    audit = wh.read("session_audit_log", SCHEMAS["session_audit_log"]).collect()
+    audit = wh.read_any("session_audit_log", SCHEMAS["session_audit_log"]).collect()
     reviews = sorted((r.log_id, r.session_id, r.details) for r in audit
                      if r.action_type == "PAYMENT_REVIEW" and r.changed_by == user)
     # Ids continue after the highest stored id, dearest session first.
@@ -132,7 +132,7 @@ def test_payment_review_escalates_once(spark, billing_dir):
     sessions = wh.read_sessions(jobs.BILLED_SESSIONS).collect()
     overdue = {r.session_id for r in sessions if r.payment_status == "OVERDUE"}
     assert overdue == {7, 8}
-    audit2 = wh.read("session_audit_log", SCHEMAS["session_audit_log"]).count()
+    audit2 = wh.read_any("session_audit_log", SCHEMAS["session_audit_log"]).count()
     assert audit2 == len(audit)
 
 
@@ -185,7 +185,7 @@ def test_status_changes_equal_one_at_a_time(spark):
     jobs.apply_status_changes(spark, folder, target=target)
     wh = W.Warehouse(spark, target)
     conn = {r.connector_id: r.connector_status
-            for r in wh.read("connectors", SCHEMAS["connectors"]).collect()}
+            for r in wh.read_any("connectors", SCHEMAS["connectors"]).collect()}
     assert conn == model_conn
     stored = {r.session_id: r.session_status
               for r in wh.read_sessions(jobs.BILLED_SESSIONS).collect()}
@@ -212,6 +212,10 @@ def test_stream_equals_batch_across_splits_and_restart(spark):
     batch = jobs.apply_status_changes(spark, src)
     key = ["change_seq", "session_id", "session_start", "old_status", "new_status"]
     assert sorted(streamed.select(*key).collect()) == sorted(batch.select(*key).collect())
+    audit = W.Warehouse(spark, target).read_any("session_audit_log", SCHEMAS["session_audit_log"])
+    stored = spark.read.parquet(f"{src}/session_audit_log.parquet").count()
+    assert audit.count() == stored + streamed.count()
+    assert audit.select("log_id").distinct().count() == audit.count()
     # Restarting the same query finds nothing new; a replay from scratch sets all aside.
     again = status_feed.stream_status_changes(spark, src, **kw)
     assert again.count() == streamed.count()

@@ -253,7 +253,7 @@ def review_unpaid_sessions(spark: SparkSession, source_dir: str, min_amount=20,
         paths.update(wh.write_sessions(version, changed, positions))
     issued = spark.read.schema(SCHEMAS["session_audit_log"]).parquet(paths["session_audit_log"])
     paths.update(wh.write_issued(version, "session_audit_log", high, issued, "log_id"))
-    wh.publish(version, paths)
+    wh.publish(version, paths, replace=("session_audit_log",))
     return unpaid.select(
         *SESSION_KEY, "total_cost", "first_name", "last_name",
         (F.col("total_cost") >= B.REVIEW_THRESHOLD).alias("escalated"),
@@ -288,9 +288,15 @@ def apply_changes(state: _State, wh: W.Warehouse, changes: DataFrame, version: s
     high = state.highest_log_id()
     new_rows = S.status_change_audit(transitions, audit).withColumn(
         "log_id", (F.col("log_id") - _stored_highest(audit) + high).cast("long"))
+    if wh.read_any("session_audit_log", SCHEMAS["session_audit_log"]) is None:
+        # First change to this warehouse: the stored log becomes its base part.
+        base_path = wh.table_path(version, "session_audit_log_base")
+        audit.write.parquet(base_path)
+        paths["session_audit_log"] = base_path
+    # New audit rows are appended as a part; earlier rows are not rewritten.
     audit_path = wh.table_path(version, "session_audit_log")
-    audit.unionByName(new_rows).write.parquet(audit_path)
-    paths["session_audit_log"] = audit_path
+    new_rows.write.parquet(audit_path)
+    paths[wh.part_key("session_audit_log", version)] = audit_path
     issued = spark.read.schema(SCHEMAS["session_audit_log"]).parquet(audit_path)
     paths.update(wh.write_issued(version, "session_audit_log", high, issued, "log_id"))
     conn_path = wh.table_path(version, "connectors")

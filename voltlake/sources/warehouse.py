@@ -189,13 +189,19 @@ class Warehouse:
             return None
         return dict(zip(row[0]["tables"], row[0]["paths"]))
 
-    def publish(self, version: str, paths: dict[str, str]) -> None:
+    def publish(self, version: str, paths: dict[str, str],
+                replace: tuple[str, ...] = ()) -> None:
         """Append the marker that makes ``paths`` the current tables.
 
         Tables not named keep the folder of the previous version, so a job
-        that changes two tables publishes only those two.
+        that changes two tables publishes only those two. Appended parts
+        (keys ``<table>#<version>``) accumulate; a table named in
+        ``replace`` drops its earlier parts, as after a full rewrite.
         """
-        merged = dict(self.current() or {})
+        merged = {
+            k: v for k, v in (self.current() or {}).items()
+            if k.split(PART_SEP, 1)[0] not in replace
+        }
         merged.update(paths)
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
         marker = self.spark.createDataFrame(
@@ -214,12 +220,20 @@ class Warehouse:
         return reader.parquet(cur[table])
 
     def read_any(self, table: str, schema: StructType) -> DataFrame | None:
-        """The published ``table``, or None when it has never been published."""
+        """The published ``table`` with all its appended parts, or None if never published."""
         cur = self.current() or {}
         if table == "charging_sessions":
             return self.read_sessions(schema) if any(k.startswith(SESSIONS_RANGE_KEY)
                                                      for k in cur) else None
-        return self.spark.read.schema(schema).parquet(cur[table]) if table in cur else None
+        paths = [v for k, v in sorted(cur.items())
+                 if k == table or k.startswith(f"{table}{PART_SEP}")]
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def part_key(self, table: str, version: str) -> str:
+        """Marker key of rows appended to ``table`` by ``version``."""
+        return f"{table}{PART_SEP}{version}"
 
     def path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -291,6 +305,8 @@ class Warehouse:
         return {f"{ISSUED_KEY}{table}": path}
 
 
-# Marker keys of the four session ranges and of the issued-id records.
+# Marker keys of the four session ranges and of the issued-id records, and
+# the separator of appended parts.
 SESSIONS_RANGE_KEY = "charging_sessions@"
 ISSUED_KEY = "issued@"
+PART_SEP = "#"
