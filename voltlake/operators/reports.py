@@ -211,3 +211,26 @@ def high_utilization_connectors(completed: DataFrame, readings: DataFrame,
         (avg_cents / 100).cast("decimal(12,2)").alias("avg_power_kw"),
         "last_reading_time",
     )
+
+
+def connector_daily_utilization(completed: DataFrame) -> DataFrame:
+    """Per connector and start day: completed sessions, energy and busy seconds.
+
+    ``completed`` holds each completed session once. A session counts on
+    the day it starts; a missing or earlier end adds no busy time. The
+    grouping aggregates partially in every task, so a busy connector sends
+    one row per day and task to the shuffle.
+    """
+    busy = F.greatest(
+        F.coalesce(F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")),
+                   F.lit(0)),
+        F.lit(0),
+    )
+    return (
+        completed.select("connector_id", F.to_date("session_start").alias("usage_date"),
+                         "energy_kwh", busy.alias("_busy"))
+        .groupBy("connector_id", "usage_date")
+        .agg(F.count(F.lit(1)).alias("completed_sessions"),
+             F.sum("energy_kwh").cast("decimal(20,3)").alias("total_energy_kwh"),
+             F.sum("_busy").cast("long").alias("busy_seconds"))
+    )

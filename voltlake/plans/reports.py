@@ -365,3 +365,20 @@ def billed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct sessions with tariff, stored cost and billed payment status."""
     t = Tables(spark, source_dir)
     return billed_sessions(t.distinct("charging_sessions"), t.raw("connectors"), t.raw("tariffs"))
+
+
+def connector_daily_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed sessions, energy and busy seconds per connector and start day."""
+    t = Tables(spark, source_dir)
+    completed = t.distinct("charging_sessions", F.col("session_status") == "COMPLETED")
+    return R.connector_daily_utilization(completed)
+
+
+CONNECTOR_DAILY_UTILIZATION_SQL = """
+SELECT connector_id, CAST(session_start AS DATE) AS usage_date, count(*) AS completed_sessions,
+       CAST(sum(energy_kwh) AS DECIMAL(20,3)) AS total_energy_kwh,
+       CAST(sum(greatest(coalesce(date_diff('second', session_start, session_end), 0), 0))
+            AS BIGINT) AS busy_seconds
+FROM (SELECT DISTINCT * FROM charging_sessions WHERE session_status = 'COMPLETED')
+GROUP BY connector_id, CAST(session_start AS DATE)
+"""
