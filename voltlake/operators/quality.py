@@ -91,12 +91,30 @@ def foreign_key_children(tables: dict[str, DataFrame], fk: str) -> DataFrame:
     return df
 
 
-def orphans(child_df: DataFrame, child_cols: list[str], parent_df: DataFrame,
-            parent_cols: list[str]) -> DataFrame:
-    """Child rows with every reference column set and no parent holding it."""
+def missing_parent_keys(child_df: DataFrame, child_cols: list[str], parent_df: DataFrame,
+                        parent_cols: list[str]) -> DataFrame:
+    """Distinct fully set child key values that no parent row holds.
+
+    The child's keys are de-duplicated first, with partial aggregation in
+    every task, so a key held by a large share of the rows crosses the
+    shuffle once per task; only distinct keys meet the parent.
+    """
     parent = parent_df.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)])
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
-    return child_df.where(present).join(parent, child_cols, "left_anti")
+    keys = child_df.where(present).select(*child_cols).distinct()
+    return keys.join(parent, child_cols, "left_anti")
+
+
+def orphans(child_df: DataFrame, child_cols: list[str], parent_df: DataFrame,
+            parent_cols: list[str]) -> DataFrame:
+    """Child rows with every reference column set and no parent holding it.
+
+    The rows are matched against the missing keys only, which are usually
+    few, so adaptive execution can broadcast them instead of shuffling the
+    child rows.
+    """
+    missing = missing_parent_keys(child_df, child_cols, parent_df, parent_cols)
+    return child_df.join(missing, child_cols, "left_semi")
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
