@@ -303,3 +303,36 @@ def test_no_python_evaluation_in_report_plans(spark):
                billing.session_cost, quality.validate_warehouse):
         plan = fn(spark, src)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dimension_load_rejects_shared_values_and_orphans(spark):
+    customers = [
+        (1, "Ada", "Amsel", "same@example.com", None, None, None, None),
+        (2, "Bruno", "Berger", "same@example.com", None, None, None, None),  # shares an email
+        (3, "Chiara", "Castell", "SAME@example.com", None, None, None, None),  # case differs: kept
+        (3, "Chiara", "Castell", "SAME@example.com", None, None, None, None),  # delivered twice
+        (4, None, "Dvorak", "d@example.com", None, None, None, None),  # no first name
+    ]
+    vehicles = [
+        (10, 1, "EV-1", "Volta", "City", D("57.00"), 2020, None),  # owner rejected
+        (11, 3, "EV-2", "Volta", "City", D("57.00"), 2020, None),
+        (12, 3, "EV-3", "Volta", "City", D("57.00"), 20200, None),  # year too long
+    ]
+    stations = [(1, "STN-1", "Hub", "Op", "Region", "City", None, None, None, T(2024, 1, 1))]
+    connectors = CONNECTORS + [(4, 9, "C01", "TYPE2_AC", D("22.00"), "AVAILABLE", None),
+                               (5, 1, "C05", "TYPE2_AC", D("22.00"), "OFFLINE", None)]
+    folder = write_tables(spark, {
+        "customers": customers, "vehicles": vehicles, "stations": stations,
+        "connectors": connectors, "tariffs": price_list(),
+    })
+    target = tempfile.mkdtemp(prefix="voltlake-dims-")
+    got = {r.table_name: (r.loaded_rows, r.quarantined_rows)
+           for r in jobs.ingest_dimensions(spark, folder, target=target).collect()}
+    assert got == {"customers": (1, 3), "stations": (1, 0), "tariffs": (12, 0),
+                   "vehicles": (1, 2), "connectors": (3, 2)}
+    wh = W.Warehouse(spark, target)
+    assert {r.vehicle_id for r in wh.read_any("vehicles", SCHEMAS["vehicles"]).collect()} == {11}
+    rules = {r.customer_id: set(r.rules) for r in
+             spark.read.parquet(f"{target}/quarantine/*/customers")
+             .select("customer_id", "rules").collect()}
+    assert rules[1] == {"unique:customers_email"} and rules[4] == {"not_null:first_name"}
