@@ -336,3 +336,23 @@ def test_dimension_load_rejects_shared_values_and_orphans(spark):
              spark.read.parquet(f"{target}/quarantine/*/customers")
              .select("customer_id", "rules").collect()}
     assert rules[1] == {"unique:customers_email"} and rules[4] == {"not_null:first_name"}
+
+
+def test_rebuild_is_repeatable_and_consistent(spark):
+    src = sf_dir("sf0.001")
+    a, b = (tempfile.mkdtemp(prefix="voltlake-rebuild-") for _ in range(2))
+    counts_a = {r.table_name: r.row_count for r in jobs.rebuild_warehouse(spark, src, a).collect()}
+    counts_b = {r.table_name: r.row_count for r in jobs.rebuild_warehouse(spark, src, b).collect()}
+    assert counts_a == counts_b
+    wa, wb = W.Warehouse(spark, a), W.Warehouse(spark, b)
+    sa = wa.read_sessions(jobs.BILLED_SESSIONS)
+    assert sorted(sa.collect()) == sorted(wb.read_sessions(jobs.BILLED_SESSIONS).collect())
+    assert sa.count() == counts_a["charging_sessions"]
+    # Every published session finds its published parents and has a price.
+    for parent, key in (("customers", "customer_id"), ("vehicles", "vehicle_id"),
+                        ("connectors", "connector_id"), ("tariffs", "tariff_id")):
+        p = wa.read_any(parent, SCHEMAS[parent])
+        assert sa.join(p, key, "left_anti").count() == 0
+    assert sa.where(F.col("total_cost").isNull()).count() == 0
+    readings = wa.read_any("meter_readings", SCHEMAS["meter_readings"])
+    assert readings.join(sa, ["session_id", "session_start"], "left_anti").count() == 0
