@@ -26,7 +26,12 @@ REVIEW_THRESHOLD = 75
 
 
 def price_list(tariffs: DataFrame) -> DataFrame:
-    """The columns billing needs, marked for broadcast (years x four tiers)."""
+    """The columns billing needs, marked for broadcast.
+
+    The price list has one row per year and tier (four tiers a year), so its
+    size is fixed by the calendar, not by the volume of sessions; it is the
+    only table the jobs broadcast by hint.
+    """
     return F.broadcast(tariffs.select("tariff_id", "tariff_name", "price_per_kwh", "session_fee"))
 
 
