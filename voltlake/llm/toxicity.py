@@ -135,12 +135,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_lab
     import numpy as np
 
     texts = labelled_texts(docs, labels, label_col, most_labelled, **columns)
-    marked = annotate(texts, "text", {"terms": "array<int>"}, lambda: lambda text: (text_terms(text),), keep=["label"])
-    terms, marks = [], []
-    for label, row in marked.toLocalIterator():
-        terms.append(np.array(row, np.int32))
-        marks.append(label)
-    return fit(terms, marks)
+    packed = lambda: lambda text: (np.array(text_terms(text), np.int32).tobytes(),)
+    rows = annotate(texts, "text", {"terms": "binary"}, packed, keep=["label"]).collect()
+    return fit([np.frombuffer(row["terms"], np.int32) for row in rows], [row["label"] for row in rows])
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
