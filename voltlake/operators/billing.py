@@ -118,7 +118,7 @@ def unpaid_sessions(billed: DataFrame, customers: DataFrame, min_amount,
                     ordered: bool = True) -> DataFrame:
     """Completed sessions pending payment costing at least ``min_amount``.
 
-    ``customers`` must hold one row per customer. A NULL ``min_amount`` or
+    Repeated ``customers`` rows count once. A NULL ``min_amount`` or
     cost never qualifies. With ``ordered`` the rows come dearest first, ties
     by key; later steps that only join or count pass ``ordered=False`` to
     skip the global sort.
@@ -127,9 +127,9 @@ def unpaid_sessions(billed: DataFrame, customers: DataFrame, min_amount,
     due = billed.where(
         (F.col("session_status") == "COMPLETED")
         & (F.col("payment_status") == "PENDING")
-        & (F.col("total_cost") >= minimum.cast("decimal(12,2)"))
+        & (F.col("total_cost") >= minimum)
     ).select(*SESSION_KEY, "customer_id", "total_cost")
-    names = customers.select("customer_id", "first_name", "last_name")
+    names = customers.select("customer_id", "first_name", "last_name").distinct()
     rows = due.join(names, "customer_id", "inner").select(
         *SESSION_KEY, "total_cost", "first_name", "last_name"
     )

@@ -109,12 +109,12 @@ def orphans(child_df: DataFrame, child_cols: list[str], parent_df: DataFrame,
             parent_cols: list[str]) -> DataFrame:
     """Child rows with every reference column set and no parent holding it.
 
-    The rows are matched against the missing keys only, which are usually
-    few, so adaptive execution can broadcast them instead of shuffling the
-    child rows.
+    The parent's keys are taken as they are, so that adaptive execution can
+    split a key that many child rows hold.
     """
-    missing = missing_parent_keys(child_df, child_cols, parent_df, parent_cols)
-    return child_df.join(missing, child_cols, "left_semi")
+    parent = parent_df.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)])
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
+    return child_df.where(present).join(parent, child_cols, "left_anti")
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:

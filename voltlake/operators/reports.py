@@ -54,8 +54,10 @@ def completed_session_details(
     """
     conn = connectors.select("connector_id", "station_id", "connector_label", "max_power_kw")
     stat = stations.select("station_id", "station_name", F.col("city").alias("station_city"))
-    cust = customers.select("customer_id", "first_name", "last_name")
-    veh = vehicles.select("vehicle_id", "plate_number", "brand", "model_name")
+    # Repeats are copies. Removing them by whole rows leaves the joins a shuffle
+    # of their own, so that a hot customer can be split.
+    cust = customers.select("customer_id", "first_name", "last_name").distinct()
+    veh = vehicles.select("vehicle_id", "plate_number", "brand", "model_name").distinct()
     rows = (
         sessions.join(conn, "connector_id", "inner")
         .withColumn("tariff_id", tariff_id_for(F.col("session_start"), F.col("max_power_kw")))
@@ -141,20 +143,20 @@ def session_telemetry_stats(readings: DataFrame) -> DataFrame:
 
 
 def _session_power(readings: DataFrame) -> DataFrame:
-    """Per session key: mean power in units of 1e-9 kW, rounded half up, and last time.
+    """Per session key: mean power in units of 1e-15 kW, rounded half up, and last time.
 
     Whole-number units and exact integer division keep the later mean of
     means exact, so ties round the same way in every engine.
     """
-    mean_nano = F.expr(
-        "CASE WHEN _n > 0 THEN CAST((CASE WHEN _cents >= 0 THEN _cents * 20000000 + _n"
-        " ELSE _cents * 20000000 - _n END) div (_n * 2) AS DECIMAL(38,0)) END"
+    mean_femto = F.expr(
+        "CASE WHEN _n > 0 THEN CAST((CASE WHEN _cents >= 0 THEN _cents * 20000000000000 + _n"
+        " ELSE _cents * 20000000000000 - _n END) div (_n * 2) AS DECIMAL(38,0)) END"
     )
     return readings.groupBy(*SESSION_KEY).agg(
         F.sum(F.col("connector_power_kw") * 100).cast("decimal(38,0)").alias("_cents"),
         F.count("connector_power_kw").cast("decimal(38,0)").alias("_n"),
         F.max("reading_time").alias("_last"),
-    ).select(*SESSION_KEY, mean_nano.alias("_mean_nano"), "_last")
+    ).select(*SESSION_KEY, mean_femto.alias("_mean_femto"), "_last")
 
 
 def counted_sessions(completed: DataFrame, readings: DataFrame, connectors: DataFrame,
@@ -164,7 +166,7 @@ def counted_sessions(completed: DataFrame, readings: DataFrame, connectors: Data
     if with_telemetry:
         above = above.join(_session_power(readings), SESSION_KEY, "inner")
     else:
-        above = above.join(readings.select(*SESSION_KEY), SESSION_KEY, "left_semi")
+        above = above.join(readings.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
     conn = connectors.select("connector_id", "station_id", "connector_label")
     return above.join(conn, "connector_id", "inner").join(
         stations.select("station_id", "station_name"), "station_id", "inner"
@@ -196,19 +198,20 @@ def high_utilization_connectors(completed: DataFrame, readings: DataFrame,
     agg = counted.groupBy("station_id", "station_name", "connector_id", "connector_label").agg(
         F.count(F.lit(1)).alias("completed_sessions"),
         F.sum("energy_kwh").cast("decimal(20,3)").alias("total_energy_kwh"),
-        F.sum("_mean_nano").alias("_sum_nano"),
-        F.count("_mean_nano").cast("decimal(38,0)").alias("_n_power"),
+        F.sum("_mean_femto").alias("_sum_femto"),
+        F.count("_mean_femto").cast("decimal(38,0)").alias("_n_power"),
         F.max("_last").alias("last_reading_time"),
     )
-    avg_cents = F.expr(
-        "CASE WHEN _n_power > 0 THEN CAST((CASE WHEN _sum_nano >= 0"
-        " THEN _sum_nano * 2 + _n_power * 10000000 ELSE _sum_nano * 2 - _n_power * 10000000 END)"
-        " div (_n_power * 20000000) AS DECIMAL(38,0)) END"
+    # The mean of means to nine places, which takes up what rounding the session means left over.
+    avg_nano = F.expr(
+        "CASE WHEN _n_power > 0 THEN CAST((CASE WHEN _sum_femto >= 0"
+        " THEN _sum_femto * 2 + _n_power * 1000000 ELSE _sum_femto * 2 - _n_power * 1000000 END)"
+        " div (_n_power * 2000000) AS DECIMAL(28,0)) END"
     )
     return agg.where(F.col("completed_sessions") >= min_sessions).select(
         "station_id", "station_name", "connector_id", "connector_label",
         "completed_sessions", "total_energy_kwh",
-        (avg_cents / 100).cast("decimal(12,2)").alias("avg_power_kw"),
+        F.round(avg_nano * F.lit("0.000000001").cast("decimal(9,9)"), 2).cast("decimal(12,2)").alias("avg_power_kw"),
         "last_reading_time",
     )
 

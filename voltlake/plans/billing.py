@@ -147,7 +147,7 @@ LEFT JOIN basis ON basis.session_id = k.session_id AND basis.session_start = k.s
 def unpaid_sessions(spark: SparkSession, source_dir: str, min_amount=20) -> DataFrame:
     """Completed sessions pending payment at ``min_amount`` or more, dearest first."""
     t = Tables(spark, source_dir)
-    return B.unpaid_sessions(_billed(t), t.distinct("customers"), min_amount)
+    return B.unpaid_sessions(_billed(t), t.raw("customers"), min_amount)
 
 
 UNPAID_SESSIONS_SQL = _TARIFFED_SQL + """
@@ -158,7 +158,7 @@ SELECT * FROM unpaid ORDER BY total_cost DESC, session_id, session_start
 def reviewed_session_count(spark: SparkSession, source_dir: str, min_amount=20) -> DataFrame:
     """Number of sessions the payment review looks at, escalated or not."""
     t = Tables(spark, source_dir)
-    unpaid = B.unpaid_sessions(_billed(t), t.distinct("customers"), min_amount, ordered=False)
+    unpaid = B.unpaid_sessions(_billed(t), t.raw("customers"), min_amount, ordered=False)
     return unpaid.agg(F.count(F.lit(1)).alias("reviewed"))
 
 
@@ -197,7 +197,7 @@ def payment_review_audit(spark: SparkSession, source_dir: str, min_amount=20,
                          now=None, user=None) -> DataFrame:
     """Audit rows the payment review writes for sessions it escalates."""
     t = Tables(spark, source_dir)
-    unpaid = B.unpaid_sessions(_billed(t), t.distinct("customers"), min_amount, ordered=False)
+    unpaid = B.unpaid_sessions(_billed(t), t.raw("customers"), min_amount, ordered=False)
     return B.payment_review_audit(unpaid, t.raw("session_audit_log"), run_now(now), run_user(user))
 
 
@@ -205,7 +205,7 @@ def escalate_overdue(spark: SparkSession, source_dir: str, min_amount=20) -> Dat
     """Billed payment status with escalated sessions set to OVERDUE."""
     t = Tables(spark, source_dir)
     billed = _billed(t)
-    unpaid = B.unpaid_sessions(billed, t.distinct("customers"), min_amount, ordered=False)
+    unpaid = B.unpaid_sessions(billed, t.raw("customers"), min_amount, ordered=False)
     return B.escalate_overdue(billed, unpaid).select(*SESSION_KEY, "payment_status")
 
 

@@ -116,7 +116,8 @@ def generate_warehouse(spark: SparkSession, source_dir: str, seed: int = 42,
     save("connectors", connectors.select(*SCHEMAS["connectors"].fieldNames()))
     spark.createDataFrame([], SCHEMAS["session_audit_log"]).write.parquet(
         paths["session_audit_log"])
-    wh.publish(version, paths)
+    ranges = {f"{W.SESSIONS_RANGE_KEY}{p}": f"{sessions_path}/{W.RANGE_COLUMN}={p}" for _, p, _ in W.RANGE_BOUNDS}
+    wh.publish(version, {k: v for k, v in paths.items() if k != "charging_sessions"} | ranges)
     counts = [
         spark.read.parquet(paths[name]).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))

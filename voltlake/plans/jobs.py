@@ -49,7 +49,7 @@ def _quarantine(flagged: DataFrame, target: str, table: str) -> None:
     LD.quarantined(flagged).write.mode("append").parquet(f"{target}/quarantine/{table}")
 
 
-def _billed_raw(t: Tables) -> DataFrame:
+def billed_raw(t: Tables) -> DataFrame:
     return B.billed_sessions(t.distinct("charging_sessions"), t.raw("connectors"),
                              t.raw("tariffs")).select(*BILLED_COLUMNS)
 
@@ -201,15 +201,16 @@ class _State:
     def __init__(self, spark: SparkSession, source_dir: str, wh: W.Warehouse):
         self.t = Tables(spark, source_dir)
         self.wh = wh
-        self.published = wh.current() is not None
+        # Decided for each table: a warehouse may have published others only.
+        self.published = wh.read_any("charging_sessions", BILLED_SESSIONS) is not None
 
     def sessions(self, positions: list[int] | None = None) -> DataFrame:
         if self.published:
             return self.wh.read_sessions(BILLED_SESSIONS, positions)
-        return _billed_raw(self.t)
+        return billed_raw(self.t)
 
     def table(self, name: str) -> DataFrame:
-        got = self.wh.read_any(name, SCHEMAS[name]) if self.published else None
+        got = self.wh.read_any(name, SCHEMAS[name])
         return got if got is not None else self.t.raw(name)
 
     def highest_log_id(self):
@@ -234,7 +235,7 @@ def review_unpaid_sessions(spark: SparkSession, source_dir: str, min_amount=20,
     state = _State(spark, source_dir, wh)
     sessions = state.sessions()
     audit = state.table("session_audit_log")
-    customers = state.t.distinct("customers")
+    customers = state.t.raw("customers")
     high = state.highest_log_id()
     unpaid = B.unpaid_sessions(sessions, customers, min_amount, ordered=False).checkpoint()
     new_rows = B.payment_review_audit(unpaid, audit, run_now(now), run_user(user))
@@ -305,6 +306,30 @@ def apply_changes(state: _State, wh: W.Warehouse, changes: DataFrame, version: s
     return transitions, paths
 
 
+PROGRESS = "change_progress"
+PROGRESS_SCHEMA = "stream string, batch_id long, highest_seq long"
+
+
+def read_progress(wh: W.Warehouse) -> dict:
+    """The highest ``change_seq`` applied to the warehouse, and the stream batch that was last."""
+    path = (wh.current() or {}).get(PROGRESS)
+    if path is None:
+        return {"stream": None, "batch_id": -1, "highest_seq": 0}
+    return wh.spark.read.schema(PROGRESS_SCHEMA).json(path).first().asDict()
+
+
+def write_progress(wh: W.Warehouse, version: str, changes: DataFrame, highest: int,
+                   stream: str | None = None, batch_id: int = -1) -> dict[str, str]:
+    """Record that ``changes`` are applied; return the marker entry."""
+    path = wh.table_path(version, PROGRESS)
+    top = F.greatest(F.coalesce(F.max("change_seq"), F.lit(highest)), F.lit(highest))
+    changes.agg(top.cast("long").alias("highest_seq")).select(
+        F.lit(stream).cast("string").alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"),
+        "highest_seq",
+    ).coalesce(1).write.json(path)
+    return {PROGRESS: path}
+
+
 TRANSITION_COLUMNS = ["change_seq", "session_id", "session_start", "old_status", "new_status",
                       "changed_at", "changed_by"]
 
@@ -313,12 +338,15 @@ def apply_status_changes(spark: SparkSession, source_dir: str,
                          target: str | None = None) -> DataFrame:
     """Apply the change feed as the status trigger would and publish the three tables.
 
-    Returns the real transitions, as logged in the audit log.
+    Changes that this warehouse has applied before, by ``change_seq``, are
+    skipped. Returns the real transitions, as logged in the audit log.
     """
     target = _target(spark, target, "status-changes")
     wh = W.Warehouse(spark, target)
     state = _State(spark, source_dir, wh)
-    changes = state.t.raw("session_status_changes")
+    highest = read_progress(wh)["highest_seq"]
+    seq = F.col("change_seq")
+    changes = state.t.raw("session_status_changes").where(seq.isNull() | (seq > highest))
     version = wh.new_version()
     rejected_path = f"{target}/rejected/{version}"
     S.rejected_changes(changes, state.sessions(
@@ -327,6 +355,7 @@ def apply_status_changes(spark: SparkSession, source_dir: str,
     out_path = wh.table_path(version, "transitions")
     transitions.select(*TRANSITION_COLUMNS).write.parquet(out_path)
     paths["transitions"] = out_path
+    paths.update(write_progress(wh, version, changes, highest))
     wh.publish(version, paths)
     return spark.read.parquet(out_path)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.operators import quality as Q
+from voltlake.plans import jobs
 from voltlake.schema import (
     DIGIT_BOUNDS,
     DOMAINS,
@@ -20,7 +21,9 @@ from voltlake.schema import (
     TEXT_BOUNDS,
     UNIQUE_KEYS,
 )
-from voltlake.sources.tables import Tables
+from voltlake.session import new_work_dir
+from voltlake.sources import warehouse as W
+from voltlake.sources.tables import Tables, table_path
 
 
 def raw_tables(spark: SparkSession, source_dir: str, names=REPORT_ORDER) -> dict[str, DataFrame]:
@@ -58,9 +61,24 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.check_unique_keys(raw_tables(spark, source_dir, REPORT_ORDER[:4]))
 
 
-def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every rule's violations over all raw tables, in one list."""
-    return Q.validate_warehouse(raw_tables(spark, source_dir))
+def validate_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write every rule's violations over all raw tables; publish the tables if there are none.
+
+    The list is written to ``<target>/violations`` and returned. Only tables
+    without any violation become the current ones of the warehouse in
+    ``target``.
+    """
+    wh = W.Warehouse(spark, target or new_work_dir(spark, "validated"))
+    version = wh.new_version()
+    tables = raw_tables(spark, source_dir)
+    path = f"{wh.root}/violations/{version}"
+    Q.validate_warehouse(tables).write.parquet(path)
+    found = spark.read.parquet(path)
+    if found.isEmpty():
+        paths = {name: table_path(source_dir, name) for name in tables if name != "charging_sessions"}
+        paths |= wh.write_sessions(version, jobs.billed_raw(Tables(spark, source_dir)))
+        wh.publish(version, paths)
+    return found
 
 
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ SELECT * FROM session_audit_log WHERE action_type = 'PAYMENT_REVIEW'
 def _detail_inputs(t: Tables, start: str, end: str):
     return (
         t.distinct("charging_sessions", R.period_filter("COMPLETED", start, end)),
-        t.distinct("customers"),
-        t.distinct("vehicles"),
+        t.raw("customers"),
+        t.raw("vehicles"),
         t.distinct("connectors"),
         t.distinct("stations"),
         t.distinct("tariffs"),
@@ -247,13 +247,13 @@ rs AS (
   FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY session_id, session_start
 ),
 sp AS (
-  SELECT *, CASE WHEN n > 0 THEN (CASE WHEN cents >= 0 THEN cents * 20000000 + n
-             ELSE cents * 20000000 - n END) // (2 * n) END AS mean_nano
+  SELECT *, CASE WHEN n > 0 THEN (CASE WHEN cents >= 0 THEN cents * 20000000000000 + n
+             ELSE cents * 20000000000000 - n END) // (2 * n) END AS mean_femto
   FROM rs
 ),
 counted AS (
   SELECT a.session_id, a.energy_kwh, a.connector_id, c.station_id, c.connector_label,
-         st.station_name, sp.mean_nano, sp.last_time
+         st.station_name, sp.mean_femto, sp.last_time
   FROM above a
   JOIN sp ON sp.session_id = a.session_id AND sp.session_start = a.session_start
   JOIN connectors c ON c.connector_id = a.connector_id
@@ -265,11 +265,11 @@ HIGH_UTILIZATION_CONNECTORS_SQL = _COUNTED_SQL + """
 SELECT station_id, station_name, connector_id, connector_label,
        count(*) AS completed_sessions,
        CAST(sum(energy_kwh) AS DECIMAL(20,3)) AS total_energy_kwh,
-       CAST(CAST(CASE WHEN count(mean_nano) > 0 THEN
-         (CASE WHEN sum(mean_nano) >= 0 THEN sum(mean_nano) * 2 + count(mean_nano) * 10000000
-          ELSE sum(mean_nano) * 2 - count(mean_nano) * 10000000 END)
-         // (CAST(count(mean_nano) AS HUGEINT) * 20000000) END AS DECIMAL(38,0)) / 100
-         AS DECIMAL(12,2)) AS avg_power_kw,
+       CAST(round(round(CAST(CASE WHEN count(mean_femto) > 0 THEN
+         (CASE WHEN sum(mean_femto) >= 0 THEN sum(mean_femto) * 2 + count(mean_femto) * 1000000
+          ELSE sum(mean_femto) * 2 - count(mean_femto) * 1000000 END)
+         // (CAST(count(mean_femto) AS HUGEINT) * 2000000) END AS DECIMAL(28,0))
+         * 0.000000001, 9), 2) AS DECIMAL(12,2)) AS avg_power_kw,
        max(last_time) AS last_reading_time
 FROM counted
 GROUP BY station_id, station_name, connector_id, connector_label

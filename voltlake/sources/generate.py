@@ -54,7 +54,7 @@ STATION_PLACES = [
     ("Drava", "Maribor"), ("Central Slovenia", "Ljubljana"), ("Istria", "Pula"),
     ("Zagreb", "Zagreb"), ("Vas", "Szombathely"), ("Moravia", "Brno"),
 ]
-OPERATORS = ["VoltWay", "GridPoint", "ChargeNord", "AlpenStrom", "CityPlug"]
+OPERATORS = ["Ampere Lane", "Northgrid", "Parkstrom", "Sunrise Charging", "Quaywatt"]
 # Issue code and note pairs of maintenance tickets.
 ISSUES = [
     ("CABLE_WEAR", "Charging cable sheath worn near the handle"),
@@ -341,7 +341,7 @@ def baseline_readings(sessions: DataFrame, connectors: DataFrame, seed: int = 42
     time = (
         F.when(status == "COMPLETED",
                F.when(end.isNull(), add_seconds(start, F.lit(600)))
-               .otherwise(add_seconds(start, F.floor(span * F.lit(0.55)).cast("long"))))
+               .otherwise(add_seconds(start, F.floor(span * F.lit("0.55").cast("decimal(3,2)")).cast("long"))))
         .when(status == "STARTED", add_seconds(start, F.lit(900)))
         .otherwise(add_seconds(start, F.lit(300)))
     )
@@ -373,11 +373,10 @@ def closing_readings(sessions: DataFrame, connectors: DataFrame, first_id, n: in
     the first new reading (an int or a scalar column).
     """
     power = connectors.select("connector_id", "max_power_kw").dropDuplicates(["connector_id"])
-    first = (
-        sessions.where(F.col("session_status") == "COMPLETED")
+    s = (
+        sessions.where(F.col("session_status") == "COMPLETED").join(power, "connector_id")
         .orderBy("session_id", "session_start").limit(n)
     )
-    s = first.join(power, "connector_id")
     start, end = F.col("session_start"), F.col("session_end")
     five = add_seconds(start, F.lit(300))
     time = F.when(end.isNull(), five).otherwise(F.greatest(five, add_seconds(end, F.lit(-120))))

@@ -27,15 +27,20 @@ def table_path(source_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, table: str, check: bool = True) -> DataFrame:
     """Scan ``table`` with its declared column names and types.
 
-    The stored schema (read from the Parquet footers, not inferred from data)
-    must equal the declared one; a file with another column type raises
+    The stored schema (read from the footers of all Parquet files, by Spark
+    tasks) must equal the declared one; a file with another column type raises
     :class:`SchemaMismatch` instead of being cast silently. Every stored row
     is returned, repeats included.
     """
     path = table_path(source_dir, table)
     declared = SCHEMAS[table]
     if check:
-        stored = spark.read.parquet(path).schema
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Exception as e:
+            if "CANNOT_MERGE" in str(e):
+                raise SchemaMismatch(f"{table} at {path}: its files differ in a column's type") from e
+            raise
         got = {f.name: f.dataType for f in stored.fields}
         want = {f.name: f.dataType for f in declared.fields}
         if got != want:
