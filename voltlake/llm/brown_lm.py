@@ -32,10 +32,11 @@ from voltlake.session import checkpoint_root
 CLASSES = 60
 CLUSTERED = 1 << 17
 CONTEXT = (1 << 14) - 1
-ROUNDS = 8
-TOKENS_AT_ONCE = 2_000_000
+ROUNDS = 6
+TOKENS_AT_ONCE = 4_000_000
 WORDS_AT_ONCE = 400_000
 UNSEEN = 0.1
+SUMMING_TASKS = 8
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -90,9 +91,9 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
 def neighbours(docs: DataFrame, lexicon, text_col: str = "text") -> DataFrame:
     """For each clustered word, the context words before and after it, as 16-bit ids.
 
-    A word has one row from each stretch of text. Where it is so frequent that
-    a list would be longer than a table of all context words, the counts are
-    given instead, as 32-bit numbers (``counted``).
+    A word has one row. Where it is so frequent that a list would be longer
+    than a table of all context words, the counts are given instead, as 64-bit
+    numbers (``counted``), so a row has a size limit.
     """
     import numpy as np
 
@@ -110,7 +111,7 @@ def neighbours(docs: DataFrame, lexicon, text_col: str = "text") -> DataFrame:
         def lists(side):
             for start, end, long in zip(starts.tolist(), ends, counted):
                 part = side[start:end]
-                yield (np.bincount(part, minlength=CONTEXT + 1).astype(np.uint32) if long else part).tobytes()
+                yield (np.bincount(part, minlength=CONTEXT + 1).astype(np.int64) if long else part).tobytes()
 
         arrays = [pa.array(words, pa.int32()), pa.array(counted), pa.array(lists(before), pa.binary()), pa.array(lists(after), pa.binary())]
         table = pa.RecordBatch.from_arrays(arrays, ["word", "counted", "before", "after"])
@@ -129,8 +130,51 @@ def neighbours(docs: DataFrame, lexicon, text_col: str = "text") -> DataFrame:
         if held:
             yield from rows_of(held)
 
-    found = docs.select(column(text_col).alias("text")).mapInArrow(run, "word int, counted boolean, before binary, after binary")
-    return found.repartition("word")
+    schema = "word int, counted boolean, before binary, after binary"
+    found = docs.select(column(text_col).alias("text")).mapInArrow(run, schema)
+    return found.repartition("word").mapInArrow(_one_row_each, schema)
+
+
+def _counted(lists: list[bytes]):
+    import numpy as np
+
+    return np.bincount(np.frombuffer(b"".join(lists), np.uint16), minlength=CONTEXT + 1).astype(np.int64)
+
+
+def _one_row_each(batches):
+    """Join the rows that each word has from different stretches of text."""
+    lists: dict[int, tuple[list, list]] = {}
+    sizes: Counter = Counter()
+    tables: dict[int, list] = {}
+
+    def count(word: int) -> None:
+        held = [_counted(side) for side in lists.pop(word)]
+        tables[word] = [a + b for a, b in zip(tables[word], held)] if word in tables else held
+        sizes[word] = 0
+
+    for batch in batches:
+        for word, counted, before, after in zip(*(c.to_pylist() for c in batch.columns)):
+            if counted:
+                lists.setdefault(word, ([], []))
+                count(word)
+                for table, part in zip(tables[word], (before, after)):
+                    table += memoryview(part).cast("q")
+                continue
+            own = lists.setdefault(word, ([], []))
+            own[0].append(before)
+            own[1].append(after)
+            sizes[word] += len(before)
+            if sizes[word] > 4 * CONTEXT:
+                count(word)
+    for word in set(lists) & set(tables):
+        count(word)
+    rows = [(word, True, *(t.tobytes() for t in sides)) for word, sides in tables.items()]
+    rows += [(word, False, *(b"".join(side) for side in sides)) for word, sides in lists.items()]
+    for at in range(0, len(rows), 500):
+        columns = zip(*rows[at:at + 500])
+        kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+        arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
+        yield pa.RecordBatch.from_arrays(arrays, ["word", "counted", "before", "after"])
 
 
 def _class_counts(batches, class_of, n_classes: int):
@@ -148,7 +192,7 @@ def _class_counts(batches, class_of, n_classes: int):
             lists = batch.column(2 + side).to_pylist()
             for row, long, ids in zip(rows.tolist(), counted, lists):
                 if long:
-                    table[row] += np.bincount(class_of, np.frombuffer(ids, np.uint32), minlength=n_classes)
+                    table[row] += np.bincount(class_of, np.frombuffer(ids, np.int64), minlength=n_classes)
             short = [b"" if long else ids for long, ids in zip(counted, lists)]
             classes = class_of[np.frombuffer(b"".join(short), np.uint16)]
             at = np.repeat(rows, [len(ids) // 2 for ids in short]) * n_classes + classes
@@ -165,6 +209,21 @@ def _context_classes(classes, other: int):
     return out
 
 
+def _table_row(sums):
+    return pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+
+def _added(batches):
+    import numpy as np
+
+    total = None
+    for batch in batches:
+        for sums in batch.column(0).to_pylist():
+            total = np.frombuffer(sums) + (0 if total is None else total)
+    if total is not None:
+        yield _table_row(total)
+
+
 def class_pairs(beside: DataFrame, classes, n_classes: int):
     """How often class ``h`` stands before class ``c``, and ``s`` after it: two tables [c, other class]."""
     import numpy as np
@@ -176,12 +235,13 @@ def class_pairs(beside: DataFrame, classes, n_classes: int):
         sums = np.zeros((2, n_classes, n_classes))
         np.add.at(sums[0], sent.value[words], before)
         np.add.at(sums[1], sent.value[words], after)
-        at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(sums.ravel()[at], pa.float64())], ["at", "n"])
+        yield _table_row(sums)
 
+    # Each task sends one table; a few tasks add them up, and the driver gets theirs.
+    parts = beside.mapInArrow(run, "sums binary").repartition(SUMMING_TASKS).mapInArrow(_added, "sums binary")
     total = np.zeros(2 * n_classes * n_classes)
-    for at, n in beside.mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n")).toLocalIterator():
-        total[at] = n
+    for row in parts.collect():
+        total += np.frombuffer(row["sums"])
     return total.reshape(2, n_classes, n_classes)
 
 
@@ -211,7 +271,7 @@ def cluster(beside: DataFrame, size: int, n_classes: int = CLASSES, rounds: int
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(np.where(stay, now[words], best), pa.int64())], ["word", "class"])
 
         classes = classes.copy()
-        for word, new in beside.mapInArrow(run, "word long, class long").toLocalIterator():
+        for word, new in beside.mapInArrow(run, "word long, class long").collect():
             classes[word] = new
     return classes
 
@@ -260,7 +320,7 @@ def train(docs: DataFrame, text_col: str = "text", n_classes: int = CLASSES, rou
     n_docs = docs.count()
     words, tokens = counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = frequent_words(counts, CLUSTERED)
-    lexicon = Lexicon([(bytes(r["word"]), r["n"]) for r in frequent.toLocalIterator()], n_docs)
+    lexicon = Lexicon([(bytes(r["word"]), r["n"]) for r in frequent.collect()], n_docs)
     once = counts.where("n = 1").count() if lexicon.size <= words else 0
     sent = docs.sparkSession.sparkContext.broadcast(lexicon)
     beside = neighbours(docs, sent, text_col).checkpoint()
