@@ -16,19 +16,17 @@ columns.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.text import column
 from voltlake.session import checkpoint_root
 
-LOW, HIGH = 0.0005, 0.02
-PARTS = 48
-PART_SIZES = (8, 32, 128)
+LOW, HIGH = 0.0005, 0.01
+# Random parts of the lexicon: (one in so many terms, number of parts, first bit of the term's hash).
+PARTS = ((8, 8, 0), (32, 16, 3), (128, 24, 8))
 BROADCAST_TERMS = 500_000
-NO_TERMS = 42  # the XXH64 hash, with Spark's seed, of an empty array
+NO_TERMS = 42  # Spark's hash of an empty array
 
 
 def terms(text: Column) -> Column:
@@ -48,42 +46,44 @@ def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high: flo
 
 
 def with_fingerprint(
-    df: DataFrame, words: DataFrame, text_col: str = "text", out_col: str = "fingerprint", parts: int = PARTS
+    df: DataFrame, words: DataFrame, text_col: str = "text", out_col: str = "fingerprint"
 ) -> DataFrame:
     """The other columns of ``df`` and ``out_col``, an array of one hash for each part of the lexicon.
 
     A part without any of the text's terms gives ``NO_TERMS``. Equal texts have equal
     fingerprints. Null and empty texts, and texts without a term of the
     lexicon, are hashed by their own distinct terms in the first place, which
-    is otherwise the hash of all terms in the lexicon. At most 63 parts. Rows keep their number;
+    is otherwise the hash of all terms in the lexicon. Rows keep their number;
     the text itself is left out of the result.
     """
     others = [c for c in df.columns if c not in (text_col, out_col)]
     rows = df.select(
         F.monotonically_increasing_id().alias("row"), F.struct(*[column(c) for c in others]).alias("of"), terms(column(text_col)).alias("own")
     )
-    # The entry null keeps texts without a known term.
-    whole = rows.withColumn("whole", F.xxhash64(F.sort_array("own")))
+    # The entry null keeps texts without a known term. Only its row carries the other columns.
+    whole = rows.withColumn("whole", F.hash(F.sort_array("own")))
     spread = whole.select("row", "of", "whole", F.explode(F.array_append("own", F.lit(None).cast("bigint"))).alias("term"))
-    drawn = [F.when(_drawn(k), F.lit(1 << k)).otherwise(F.lit(0)) for k in range(parts)]
-    known = words.select("term", F.struct("term", reduce(Column.bitwiseOR, drawn).alias("parts")).alias("known"))
+    known = words.select("term", F.hash("term").alias("known"))
     if words.count() <= BROADCAST_TERMS:
         known = F.broadcast(known)
-    kept = spread.join(known, "term", "left").where(F.col("known").isNotNull() | F.col("term").isNull())
-    found = kept.groupBy("row", "of").agg(F.sort_array(F.collect_set("known")).alias("terms"), F.first("whole").alias("whole"))
-    hashes = [F.when(F.size("terms") > 0, F.xxhash64("terms.term")).otherwise(F.col("whole"))]
-    for k in range(parts):
-        hashes.append(F.xxhash64(F.filter("terms", _in_part(k))["term"]))
+    last = F.col("term").isNull()
+    kept = spread.join(known, "term", "left").where(F.col("known").isNotNull() | last).select(
+        "row", "known", F.when(last, F.struct("of", "whole")).alias("rest")
+    )
+    found = kept.groupBy("row").agg(
+        F.sort_array(F.collect_set("known")).alias("terms"), F.first("rest", ignorenulls=True).alias("rest")
+    ).select("terms", "rest.of", "rest.whole")
+    hashes = [F.when(F.size("terms") > 0, F.hash("terms")).otherwise(F.col("whole"))]
+    hashes += [F.hash(F.filter("terms", _in_part(size, bit, k))) for size, n, bit in PARTS for k in range(n)]
     return found.select(*[F.col("of").getField(c).alias(c) for c in others], F.array(*hashes).alias(out_col))
 
 
-def _drawn(k: int) -> Column:
-    """Whether part ``k`` of the lexicon, drawn at random, has the term."""
-    return F.pmod(F.xxhash64("term", F.lit(k)), F.lit(PART_SIZES[k % len(PART_SIZES)])) == 0
+def _in_part(size: int, bit: int, k: int):
+    """Whether the ``k``-th random part of 1 / ``size`` of the lexicon has a term.
 
-
-def _in_part(k: int):
-    return lambda entry: entry["parts"].bitwiseAND(F.lit(1 << k)) != 0
+    Each size takes bits of its own from the term's hash, so parts of unlike size are independent.
+    """
+    return lambda term: F.shiftright(term, bit).bitwiseAND(F.lit(size - 1)) == k
 
 
 def likeness(a: Column, b: Column) -> Column:
