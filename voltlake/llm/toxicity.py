@@ -15,9 +15,11 @@ from __future__ import annotations
 from zlib import crc32
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltlake.llm.learning import labelled_texts
 from voltlake.llm.text import annotate, words_of
+from voltlake.session import checkpoint_root
 
 PLACES = 1 << 20
 FACTORS = 4
@@ -70,74 +72,76 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def _telling_terms(rows: list, labels, most: int):
-    """The places whose texts' labels differ most from the rest, by the chi-squared statistic."""
-    import numpy as np
-
-    all_terms = np.concatenate(rows)
-    own = np.repeat(labels, [len(row) for row in rows])
-    held = np.bincount(all_terms, minlength=PLACES).astype(float)
-    toxic = np.bincount(all_terms, own, minlength=PLACES)
-    n, n_toxic = len(rows), labels.sum()
-    expected = held * n_toxic / max(n, 1)
-    spread = expected * (1 - n_toxic / max(n, 1)) * (1 - held / max(n, 1)) + 1e-9
-    chi = np.where((held >= 3) & (held < n), (toxic - expected) ** 2 / spread, 0)
-    best = np.argsort(-chi, kind="stable")[:most]
-    return best[chi[best] > 11]
+def telling_terms(known: DataFrame, n: int, n_toxic: int, most: int) -> list[int]:
+    """The terms whose texts' labels differ most from the rest, by the chi-squared statistic."""
+    held, toxic = F.count("label"), F.sum("label")
+    expected = F.col("held") * n_toxic / n
+    spread = expected * (1 - n_toxic / n) * (1 - F.col("held") / n) + 1e-9
+    counts = known.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        held.alias("held"), toxic.alias("toxic")
+    ).where((F.col("held") >= 3) & (F.col("held") < n))
+    best = counts.withColumn("chi", (F.col("toxic") - expected) ** 2 / spread).where("chi > 11")
+    return [row["term"] for row in best.orderBy(F.desc("chi"), "term").limit(most).collect()]
 
 
-def fit(terms: list[list[int]], labels: list[int], factors: int = FACTORS, rounds: int = 60, seed: int = 7):
-    """A machine fitted to the terms of texts, by gradient descent with a step size of its own for each term (Adagrad).
+def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, rounds: int = 60, seed: int = 7):
+    """A machine fitted to texts, by gradient descent with a step size of its own for each term (Adagrad).
 
-    Without texts, or with one label only, it gives every text that label's share.
+    ``terms`` holds the terms of all texts one after another, each one of
+    ``places``; ``n_terms`` says how many each text has. Without terms it gives
+    every text the share of toxic ones. Vectors are walked one factor at a time
+    to keep memory at a few numbers per term of a text.
     """
     import numpy as np
 
-    y = np.array(labels, float)
+    y = np.asarray(labels, float)
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
-    rows = [np.asarray(row, np.int32) for row in terms]
-    places = _telling_terms(rows, y, MOST_TERMS) if 0 < y.sum() < len(y) else np.zeros(0, np.int64)
-    weights, vectors = np.zeros(len(places)), np.random.default_rng(seed).normal(0, 0.01, (len(places), factors))
-    if not len(places):
-        return FactorizationMachine(places, weights, vectors, bias)
-    row_of = np.full(PLACES, -1)
-    row_of[places] = np.arange(len(places))
-    kept = [row_of[row][row_of[row] >= 0] for row in rows]
-    term, text = np.concatenate(kept), np.repeat(np.arange(len(kept)), [len(k) for k in kept])
     n, m = len(y), len(places)
+    weights, vectors = np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, (m, factors))
+    if not m:
+        return FactorizationMachine(places, weights, vectors, bias)
+    order = np.argsort(places)
+    term = order[np.searchsorted(np.asarray(places)[order], terms)]
+    text = np.repeat(np.arange(n), n_terms)
     balance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) ** 0.5
     steps_w, steps_v, step_b = np.full(m, 1e-6), np.full((m, factors), 1e-6), 1e-6
 
-    def total(values, by, size):
-        return np.stack([np.bincount(by, v, minlength=size) for v in values.T], 1)
-
     for _ in range(rounds):
-        own = vectors[term]
-        sums = total(own, text, n)
-        pairs = (sums**2 - total(own**2, text, n)).sum(1) / 2
-        z = np.clip(bias + np.bincount(text, weights[term], minlength=n) + pairs, -30, 30)
-        error = balance * (1 / (1 + np.exp(-z)) - y) / n
-        by_term = error[text]
-        grad_w = np.bincount(term, by_term, minlength=m) + 1e-5 * weights
-        grad_v = total(by_term[:, None] * (sums[text] - own), term, m) + 1e-4 * vectors
+        z = bias + np.bincount(text, weights[term], minlength=n)
+        sums = np.zeros((factors, n))
+        for f in range(factors):
+            own = vectors[term, f]
+            sums[f] = np.bincount(text, own, minlength=n)
+            z += (sums[f] ** 2 - np.bincount(text, own**2, minlength=n)) / 2
+        error = balance * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
+        by_term = np.bincount(term, error[text], minlength=m)
+        grad_w = by_term + 1e-5 * weights
         steps_w += grad_w**2
-        steps_v += grad_v**2
-        step_b += error.sum() ** 2
         weights -= 0.3 * grad_w / np.sqrt(steps_w)
-        vectors -= 0.02 * grad_v / np.sqrt(steps_v)
+        for f in range(factors):
+            others = np.bincount(term, (error * sums[f])[text], minlength=m) - by_term * vectors[:, f]
+            grad_v = others + 1e-4 * vectors[:, f]
+            steps_v[:, f] += grad_v**2
+            vectors[:, f] -= 0.02 * grad_v / np.sqrt(steps_v[:, f])
+        step_b += error.sum() ** 2
         bias -= 0.1 * error.sum() / np.sqrt(step_b)
     return FactorizationMachine(places, weights, vectors, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_labelled: int = MOST_LABELLED, **columns):
-    """Fit a machine on at most about ``most_labelled`` labelled texts of ``docs``."""
-    import numpy as np
+    """Fit a machine on at most about ``most_labelled`` labelled texts of ``docs``.
 
+    Spark counts the terms and picks the telling ones; only those reach the driver.
+    """
+    checkpoint_root(docs.sparkSession)
     texts = labelled_texts(docs, labels, label_col, most_labelled, **columns)
-    packed = lambda: lambda text: (np.array(text_terms(text), np.int32).tobytes(),)
-    rows = annotate(texts, "text", {"terms": "binary"}, packed, keep=["label"]).collect()
-    return fit([np.frombuffer(row["terms"], np.int32) for row in rows], [row["label"] for row in rows])
+    known = annotate(texts, "text", {"terms": "array<int>"}, lambda: lambda text: (text_terms(text),), keep=["label"]).checkpoint()
+    n, n_toxic = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    places = telling_terms(known, n, n_toxic, MOST_TERMS) if 0 < n_toxic < n else []
+    told = known.select("label", F.filter("terms", lambda term: term.isin(places)).alias("terms")).toArrow()
+    terms = told["terms"].combine_chunks()
+    return fit(places, terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), told["label"].to_numpy())
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
