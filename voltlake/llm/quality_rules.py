@@ -24,6 +24,7 @@ from voltlake.session import checkpoint_root
 
 MOST_LABELLED = 20_000
 TREES, DEPTH = 20, 4
+FIT_TASKS = 4
 PENALTY = 0.002
 
 STATISTICS = [
@@ -121,7 +122,8 @@ def train(
     """
     checkpoint_root(docs.sparkSession)
     texts = labelled_texts(docs, labels, label_col, most_labelled, **columns)
-    known = with_statistics(texts, keep=["label"]).checkpoint()
+    # Some 130 bytes for each of most_labelled rows: many passes over few tasks.
+    known = with_statistics(texts, keep=["label"]).checkpoint().coalesce(FIT_TASKS)
     n, good = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < good < n:
         share = (good + 0.5) / (n + 1)
