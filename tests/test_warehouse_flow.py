@@ -36,6 +36,17 @@ def test_refresh_apply_and_review_share_a_folder(spark, target):
     assert stored(spark, target) == sessions
 
 
+def test_loaded_sessions_are_reviewed_and_a_second_load_adds_nothing(spark, target):
+    source = sf_dir("sf0.001")
+    loaded = jobs.ingest_charging_sessions(spark, source, target=target).count()
+    aside = spark.read.parquet(f"{target}/quarantine/charging_sessions").count()
+    assert stored(spark, target) == loaded > 0 and aside > 0
+    jobs.review_unpaid_sessions(spark, source, target=target)
+    assert stored(spark, target) == loaded
+    assert jobs.ingest_charging_sessions(spark, source, target=target).count() == loaded
+    assert spark.read.parquet(f"{target}/quarantine/charging_sessions").count() == aside
+
+
 def test_generated_sessions_can_be_reviewed(spark, target):
     source = sf_dir("sf0.001")
     generate.generate_warehouse(spark, source, target=target)

@@ -45,8 +45,11 @@ def _target(spark: SparkSession, target: str | None, name: str) -> str:
 
 
 def _quarantine(flagged: DataFrame, target: str, table: str) -> None:
-    """Append the rejected rows of ``table`` with their broken rules."""
-    LD.quarantined(flagged).write.mode("append").parquet(f"{target}/quarantine/{table}")
+    """Append the rejected rows of ``table`` with their broken rules, but for those already set aside."""
+    rows, path = LD.quarantined(flagged), f"{target}/quarantine/{table}"
+    if W.Warehouse(flagged.sparkSession, target).path_exists(path):
+        rows = rows.subtract(flagged.sparkSession.read.schema(rows.schema).parquet(path)).checkpoint()
+    rows.write.mode("append").parquet(path)
 
 
 def billed_raw(t: Tables) -> DataFrame:
@@ -65,11 +68,12 @@ def _positions(df: DataFrame) -> list[int]:
 
 def ingest_charging_sessions(spark: SparkSession, source_dir: str,
                              target: str | None = None) -> DataFrame:
-    """Validate, bill and append delivered sessions to the range-partitioned session table.
+    """Validate, bill and append delivered sessions to the warehouse's session table.
 
     Rejected rows go to ``<target>/quarantine/charging_sessions`` with every
     rule they break. Keys already stored are skipped; only the ranges the
-    delivery can touch are read to find them. Returns the session table.
+    delivery can touch are read to find them. The new rows are published as
+    parts of their ranges, where every other job finds them. Returns the session table.
     """
     target = _target(spark, target, "sessions-load")
     t = Tables(spark, source_dir)
@@ -78,19 +82,19 @@ def ingest_charging_sessions(spark: SparkSession, source_dir: str,
     flagged = LD.flag_rows(delivered, "charging_sessions", parents, keys=False).checkpoint()
     _quarantine(flagged, target, "charging_sessions")
     good = B.bill_sessions(LD.accepted(flagged), t.raw("tariffs")).select(*BILLED_COLUMNS)
-    table = f"{target}/charging_sessions"
     wh = W.Warehouse(spark, target)
-    if wh.path_exists(table):
-        stored = W.read_range_partitioned(spark, table, BILLED_SESSIONS).where(
-            F.col(W.RANGE_COLUMN).isin(_positions(good))
-        ).select(*SESSION_KEY)
-        good = good.join(stored, SESSION_KEY, "left_anti")
-    (
-        good.withColumn(W.RANGE_COLUMN, W.range_position(F.col("session_start")))
-        .sortWithinPartitions(W.RANGE_COLUMN, "session_start", "session_id")
-        .write.mode("append").partitionBy(W.RANGE_COLUMN).parquet(table)
-    )
-    return W.read_range_partitioned(spark, table, BILLED_SESSIONS)
+    positions = _positions(good)
+    published = wh.read_any("charging_sessions", BILLED_SESSIONS) is not None
+    if published:
+        stored = wh.read_sessions(BILLED_SESSIONS, positions).select(*SESSION_KEY)
+        good = good.join(stored, SESSION_KEY, "left_anti").checkpoint()
+        positions = _positions(good)
+    if positions or not published:
+        version = wh.new_version()
+        written = wh.write_sessions(version, good, positions)
+        wh.publish(version, {wh.part_key(k, version): path for k, path in written.items()})
+    return wh.read_sessions(BILLED_SESSIONS).withColumn(
+        W.RANGE_COLUMN, W.range_position(F.col("session_start")))
 
 
 def ingest_meter_readings(spark: SparkSession, source_dir: str,

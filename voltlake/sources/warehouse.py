@@ -196,11 +196,13 @@ class Warehouse:
         Tables not named keep the folder of the previous version, so a job
         that changes two tables publishes only those two. Appended parts
         (keys ``<table>#<version>``) accumulate; a table named in
-        ``replace`` drops its earlier parts, as after a full rewrite.
+        ``replace`` drops its earlier parts, as after a full rewrite, and so
+        does a session range that is written whole.
         """
+        rewritten = {*replace, *(k for k in paths if k.startswith(SESSIONS_RANGE_KEY))}
         merged = {
             k: v for k, v in (self.current() or {}).items()
-            if k.split(PART_SEP, 1)[0] not in replace
+            if k.split(PART_SEP, 1)[0] not in rewritten
         }
         merged.update(paths)
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
@@ -274,7 +276,8 @@ class Warehouse:
         for key, path in sorted(cur.items()):
             if not key.startswith(SESSIONS_RANGE_KEY):
                 continue
-            if positions is not None and int(key[len(SESSIONS_RANGE_KEY):]) not in positions:
+            position = int(key[len(SESSIONS_RANGE_KEY):].split(PART_SEP, 1)[0])
+            if positions is not None and position not in positions:
                 continue
             if self.path_exists(path):
                 frames.append(self.spark.read.schema(schema).parquet(path))
