@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +141,20 @@ def test_licence_notices_of_about_the_right_words(spark, odd):
     assert all(r["notices"] == [] for r in license_scan.find_notices(odd).collect())
 
 
+def test_licence_notices_inside_lines_over_lines_and_in_full(spark):
+    mit = next(text for licence, text in license_scan.NOTICES if licence == "MIT" and len(text) > 200)
+    header = "Made-up header\n# " + "\n# ".join(textwrap.wrap(mit, 60)) + "\n# end\nimport os"
+    full = dict(license_scan.full_texts())
+    docs = spark.createDataFrame([
+        (1, "Hello.\nThis file is released under the MIT License. It does nothing."), (2, header),
+        (3, full["Apache-2.0"]), (4, "Title\n\n" + full["GPL-2.0"] + "\nReleased under the BSD License."),
+        (5, "Released under the MIT License. Released under the MIT License."), (6, "the license of " * 9000),
+    ], DOCS)
+    got = {r["doc_id"]: [(n["line"], n["licence"]) for n in r["notices"]] for r in license_scan.find_notices(docs).collect()}
+    last = full["GPL-2.0"].count("\n") + 4
+    assert got == {1: [(2, "MIT")], 2: [(2, "MIT")], 3: [(2, "Apache-2.0")], 4: [(3, "GPL-2.0"), (last, "BSD")], 5: [(1, "MIT")] * 2, 6: []}
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark, odd):
     rng = random.Random(5)
     texts = [words(rng, 80, 900) for _ in range(300)]

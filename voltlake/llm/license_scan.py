@@ -1,26 +1,33 @@
 """Licence notices found by the Dice coefficient of word pairs.
 
-Every line of a text is brought to plain lower-case words and compared with
-the notices in ``NOTICES``. Two texts with ``a`` and ``b`` distinct word pairs,
-``c`` of them shared, have the coefficient ``2c / (a + b)``. That cannot reach
-a threshold ``t`` unless ``a`` lies between ``b t / (2 - t)`` and
-``b (2 - t) / t``, so a line meets only notices of about its own length.
+A text is one sequence of plain lower-case words, so line breaks and comment
+marks don't matter. Its stretches are compared with the notices in ``NOTICES``
+and the full texts in ``licences/``. Two texts with ``a`` and ``b`` distinct
+word pairs, ``c`` of them shared, have the coefficient ``2c / (a + b)``. That
+cannot reach a threshold ``t`` unless ``c`` is at least ``b t / (2 - t)`` and
+``a`` at most ``b (2 - t) / t``, so only stretches of about a notice's own
+length that share many of its pairs are compared.
 
 All steps are Spark SQL expressions on the row itself: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.text import column
 
 LEAST_LIKENESS = 0.8
+SLOTS = 1 << 13
+FOUND = "array<struct<line:int,licence:string,likeness:double>>"
 
-# Usual notices of public licences, one entry for each line or paragraph by
+# Usual notices of public licences, one entry for each sentence or paragraph by
 # which a text states its licence.
 NOTICES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -54,15 +61,70 @@ NOTICES: list[tuple[str, str]] = [
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and text of the full licence texts in ``licences/``."""
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("voltlake.llm").joinpath("licences").iterdir())
+
+
 def _plain_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
-def _pairs(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
-    rest = F.size(words) - 1
-    pairs = F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(pairs)
+def _hashes(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """Spark's hash of each pair of words."""
+    text = F.split(F.lit("\n".join(" ".join(pair) for pair in pairs)), "\n")
+    hashed = F.transform(text, lambda pair: F.xxhash64(F.split_part(pair, F.lit(" "), F.lit(1)), F.split_part(pair, F.lit(" "), F.lit(2))))
+    return dict(zip(pairs, df.sparkSession.range(1).select(hashed).first()[0]))
+
+
+def _array(values, kind: str) -> str:
+    """An array constant. Spark reads one long string much faster than a list of many numbers."""
+    return f"cast(split('{';'.join(map(str, values))}', ';') as array<{kind}>)"
+
+
+def _steps(steps: list[tuple[str, str]], result: str) -> str:
+    """``result``, in which each step's name stands for its value, worked out once for each row.
+
+    Spark would put a column used inside a lambda function in its place there
+    and work it out again for every element.
+    """
+    for name, value in reversed(steps):
+        result = f"element_at(transform(array({value}), {name} -> {result}), 1)"
+    return result
+
+
+PAIRS = "zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), (a, b) -> xxhash64(a, b))"
+# Looks each pair up among those with the same last bits: ``table`` is ordered by them, ``starts`` has their places.
+HITS = """
+transform(filter(transform(pairs, (p, i) -> if({starts}[p & {mask}] = {starts}[(p & {mask}) + 1], null, struct(
+    p as pair, i as at, {starts}[p & {mask}] - 1 + cast(nullif(array_position(slice({table},
+        {starts}[p & {mask}] + 1, {starts}[(p & {mask}) + 1] - {starts}[p & {mask}]), p), 0) as int) as place))),
+x -> x.place is not null), x -> struct(x.pair, x.at, {held_by}[x.place] as held_by))
+"""
+OWN = "transform({marks}, mark -> filter(hits, x -> contains(x.held_by, mark)))"
+# Of the shared pairs ``own`` of notice ``k``, each stretch from the first pair of an unbroken run to the last of one.
+# A stretch that began or ended inside a run would be no more alike.
+STRETCHES = """
+flatten(transform(own, (o, k) -> if(size(array_distinct(o.pair)) < {least}[k], array(), filter(transform(
+    filter(sequence(0, size(o) - {least}[k]), i ->
+        (i = 0 or o[greatest(i - 1, 0)].at < o[i].at - 1) and o[i + {least}[k] - 1].at - o[i].at < {longest}[k]),
+    i -> array_min(transform(
+        filter(sequence(i + {least}[k] - 1, least(size(o) - 1, i + {longest}[k])), j ->
+            o[j].at - o[i].at < {longest}[k] and (j = size(o) - 1 or o[least(j + 1, size(o) - 1)].at > o[j].at + 1)),
+        j -> named_struct(
+            'unlike', -2D * size(array_distinct(slice(o.pair, i + 1, j - i + 1)))
+                / ({n_pairs}[k] + size(array_distinct(slice(pairs, o[i].at + 1, o[j].at - o[i].at + 1)))),
+            'end', o[j].at, 'start', o[i].at, 'shared', size(array_distinct(slice(o.pair, i + 1, j - i + 1))), 'k', k)))
+), x -> x.unlike <= -{least_likeness}D))))
+"""
+# Where stretches overlap, the one that shares most pairs with its notice stays.
+APART = """
+array_sort(aggregate(
+    array_sort(transform(stretches, x -> struct(-x.shared as fewer, x.unlike, {licences}[x.k] as licence, x.start, x.end))),
+    cast(array() as array<struct<start:int,end:int,licence:string,likeness:double>>),
+    (kept, x) -> if(exists(kept, y -> x.start <= y.end and y.start <= x.end), kept,
+        concat(kept, array(struct(x.start, x.end, x.licence, -x.unlike as likeness))))))
+"""
 
 
 def find_notices(
@@ -72,45 +134,49 @@ def find_notices(
     least_likeness: float = LEAST_LIKENESS,
     out_col: str = "notices",
 ) -> DataFrame:
-    """Add ``out_col``: for each line that is a licence notice, its place, licence and likeness.
-
-    Lines count from 1. A line gets the licence of the most alike notice, of
-    equally alike ones the first by name. Null and empty texts have no
-    notices. ``notices`` takes pairs of licence and text with at least two
-    words, in place of ``NOTICES``. An existing ``out_col`` is replaced.
+    """Add ``out_col``: for each licence notice in the text, the line it begins in, its licence and likeness.
+
+    Lines count from 1. A notice may be part of a line or run over several.
+    Where notices overlap, the one that shares most word pairs with the text
+    counts, then the most alike, then the first by name. Null and empty texts
+    have no notices. ``notices`` takes pairs of licence and text with at least
+    two words, in place of ``NOTICES`` and the full texts. An existing
+    ``out_col`` is replaced.
     """
     spread = (2 - least_likeness) / least_likeness
     known = []
-    for licence, text in NOTICES if notices is None else notices:
+    for licence, text in [*NOTICES, *full_texts()] if notices is None else notices:
         words = _plain_words(text)
-        pairs = sorted(set(zip(words, words[1:])))
-        known.append((licence, pairs))
+        known.append((licence, len(words) - 1, sorted(set(zip(words, words[1:])))))
     if not known:
-        return df.withColumn(out_col, F.expr("cast(array() as array<struct<line:int,licence:string,likeness:double>>)"))
-    shortest = min(len(pairs) for _, pairs in known) / spread
-    # Repeated pairs count once, so a line may have more words than pairs: no upper bound here.
-    lines = F.split(F.lower(column(text_col)), "\n")
-    numbered = F.filter(
-        F.transform(lines, lambda line, k: F.struct(
-            (k + 1).alias("line"),
-            F.split(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")), " ").alias("words"),
-        )),
-        lambda x: F.size(x["words"]) > F.lit(shortest),
-    )
-    paired = F.transform(numbered, lambda x: F.struct(x["line"].alias("line"), _pairs(x["words"]).alias("pairs")))
-
-    def best(x: Column) -> Column:
-        n = F.size(x["pairs"])
-        found = []
-        for licence, pairs in known:
-            hashes = F.array(*[F.xxhash64(F.lit(a), F.lit(b)) for a, b in pairs])
-            shared = F.size(F.array_intersect(x["pairs"], hashes))
-            likeness = F.when(n.between(len(pairs) / spread, len(pairs) * spread), 2 * shared / (n + len(pairs)))
-            found.append(F.struct((-F.coalesce(likeness, F.lit(0.0))).alias("unlike"), F.lit(licence).alias("licence")))
-        return F.struct(x["line"].alias("line"), F.array_min(F.array(*found)).alias("best"))
-
-    judged = F.filter(F.transform(paired, best), lambda x: -x["best"]["unlike"] >= least_likeness)
-    shown = F.transform(judged, lambda x: F.struct(
-        x["line"].cast("int").alias("line"), x["best"]["licence"].alias("licence"), (-x["best"]["unlike"]).alias("likeness"),
-    ))
-    return df.withColumn(out_col, F.coalesce(shown, F.array().cast("array<struct<line:int,licence:string,likeness:double>>")))
+        return df.withColumn(out_col, F.array().cast(FOUND))
+    hashes = _hashes(df, sorted({pair for _, _, pairs in known for pair in pairs}))
+    least = [math.ceil(len(pairs) / spread - 1e-9) for _, _, pairs in known]
+    holders: dict[int, str] = {}
+    for k, (_, _, pairs) in enumerate(known):
+        for pair in pairs:
+            holders[hashes[pair]] = holders.get(hashes[pair], ",") + f"{k},"
+    table = sorted(holders, key=lambda p: p & SLOTS - 1)
+    starts = [bisect_left(table, slot, key=lambda p: p & SLOTS - 1) for slot in range(SLOTS + 1)]
+    constants = {
+        "least": (least, "int"), "longest": ([math.floor(n * spread + 1e-9) for _, n, _ in known], "int"),
+        "n_pairs": ([len(pairs) for _, _, pairs in known], "int"), "licences": ([licence for licence, _, _ in known], "string"),
+        "marks": ([f",{k}," for k in range(len(known))], "string"),
+        "starts": (starts, "int"), "table": (table, "bigint"), "held_by": (map(holders.get, table), "string"),
+    }
+    filled = {name: _array(*of) for name, of in constants.items()} | {"mask": SLOTS - 1, "least_likeness": least_likeness}
+
+    others = [c for c in df.columns if c != out_col]
+    between = r"[^\p{L}\p{N}]+"
+    rows = df.select(F.struct(*[column(c) for c in others]).alias("of"), F.coalesce(column(text_col), F.lit("")).alias("text"))
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), between, " ")), " ")
+    apart = rows.withColumn("words", words).withColumn("apart", F.expr(_steps([
+        ("words", "words"), ("pairs", PAIRS), ("hits", HITS), ("own", OWN), ("stretches", STRETCHES),
+    ], APART).format(**filled)))
+    # The line of each word, for texts with notices only.
+    line_of = F.flatten(F.transform(F.split(F.lower("text"), "\n"), lambda line, k: F.array_repeat(
+        (k + 1).cast("int"), F.size(F.filter(F.split(line, between), lambda word: word != "")),
+    )))
+    placed = apart.withColumn("line_of", F.when(F.size("apart") > 0, line_of))
+    shown = _steps([("lines", "line_of")], "transform(apart, x -> struct(lines[x.start] as line, x.licence, x.likeness))")
+    return placed.select(*[F.col("of").getField(c).alias(c) for c in others], F.expr(shown).cast(FOUND).alias(out_col))
