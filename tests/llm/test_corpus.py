@@ -168,6 +168,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark, odd):
     assert len(same) == 2 and same[0] == same[1]
 
 
+def test_copies_of_a_text_keep_its_words_and_edits_stay_alike(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 40, 900) for _ in range(100)]
+    once, often = (spark.createDataFrame(list(enumerate(t)), DOCS) for t in (texts, texts + texts[:1] * 100))
+    known = [{r["term"] for r in imatch.lexicon(docs, low=0.01, high=0.1).collect()} for docs in (once, often)]
+    assert known[0] == known[1] != set()
+    # No word of these is in the lexicon.
+    text = " ".join(f"x{k}" for k in range(60))
+    pair = spark.createDataFrame([(1, text), (2, text + " more")], DOCS)
+    a, b = (r["fingerprint"] for r in imatch.with_fingerprint(pair, imatch.lexicon(once)).orderBy("doc_id").collect())
+    assert a[0] != b[0] and sum(x == y != imatch.NO_TERMS for x, y in zip(a, b)) > 10
+
+
 def labelled(spark):
     """Made-up texts: an insult marks the toxic ones, odd marks the poor ones."""
     rng = random.Random(6)

@@ -8,8 +8,8 @@ changes the hashes of the parts that hold the edited terms and leaves the
 others. The parts come in several sizes, so that short and long texts both
 have parts with a few of their terms.
 
-A term is in the lexicon only if at least ``low`` of all documents hold it.
-With ``d`` distinct terms in the average document, at most ``d / low`` terms
+A term is in the lexicon only if at least ``low`` of all distinct texts hold it.
+With ``d`` distinct terms in the average text, at most ``d / low`` terms
 can reach that, however large the corpus. All steps are Spark operations on
 columns.
 """
@@ -37,12 +37,22 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high: float = HIGH) -> DataFrame:
-    """``term`` (a hash) for every term held by between ``low`` and ``high`` of all rows, and by two at least."""
+    """``term`` (a hash) for every term held by between ``low`` and ``high`` of all distinct texts, and by two at least.
+
+    Each of ``n`` copies of a text counts as 1 / ``n``, so a text that is
+    repeated often doesn't make its terms common.
+    """
     checkpoint_root(docs.sparkSession)
-    n_docs = docs.count()
-    held = docs.select(F.explode(terms(column(text_col))).alias("term"))
-    counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("held_by"))
-    return counts.where(F.col("held_by").between(max(2, low * n_docs), max(2, high * n_docs))).select("term").checkpoint()
+    text = F.coalesce(column(text_col), F.lit(""))
+    copies = docs.groupBy(F.xxhash64(text).alias("key")).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    repeated = copies.where("copies > 1")
+    n_texts = copies.count()
+    if repeated.count() <= BROADCAST_TERMS:
+        repeated = F.broadcast(repeated)
+    rows = docs.select(F.xxhash64(text).alias("key"), terms(column(text_col)).alias("own")).join(repeated, "key", "left")
+    held = rows.select(F.explode("own").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    counts = held.groupBy("term").agg(F.round(F.sum("share")).alias("held_by"))
+    return counts.where(F.col("held_by").between(max(2, low * n_texts), max(2, high * n_texts))).select("term").checkpoint()
 
 
 def with_fingerprint(
@@ -51,17 +61,18 @@ def with_fingerprint(
     """The other columns of ``df`` and ``out_col``, an array of one hash for each part of the lexicon.
 
     A part without any of the text's terms gives ``NO_TERMS``. Equal texts have equal
-    fingerprints. Null and empty texts, and texts without a term of the
-    lexicon, are hashed by their own distinct terms in the first place, which
-    is otherwise the hash of all terms in the lexicon. Rows keep their number;
-    the text itself is left out of the result.
+    fingerprints. The first place has the hash of all the text's terms in the
+    lexicon. Texts without any are hashed by all their own distinct terms, in
+    the same parts. Rows keep their number; the text itself is left out of the
+    result.
     """
     others = [c for c in df.columns if c not in (text_col, out_col)]
     rows = df.select(
         F.monotonically_increasing_id().alias("row"), F.struct(*[column(c) for c in others]).alias("of"), terms(column(text_col)).alias("own")
     )
     # The entry null keeps texts without a known term. Only its row carries the other columns.
-    whole = rows.withColumn("whole", F.hash(F.sort_array("own")))
+    hashed = rows.withColumn("hashed", F.sort_array(F.array_distinct(F.transform("own", lambda term: F.hash(term)))))
+    whole = hashed.withColumn("whole", _part_hashes("hashed"))
     spread = whole.select("row", "of", "whole", F.explode(F.array_append("own", F.lit(None).cast("bigint"))).alias("term"))
     known = words.select("term", F.hash("term").alias("known"))
     if words.count() <= BROADCAST_TERMS:
@@ -73,9 +84,14 @@ def with_fingerprint(
     found = kept.groupBy("row").agg(
         F.sort_array(F.collect_set("known")).alias("terms"), F.first("rest", ignorenulls=True).alias("rest")
     ).select("terms", "rest.of", "rest.whole")
-    hashes = [F.when(F.size("terms") > 0, F.hash("terms")).otherwise(F.col("whole"))]
-    hashes += [F.hash(F.filter("terms", _in_part(size, bit, k))) for size, n, bit in PARTS for k in range(n)]
-    return found.select(*[F.col("of").getField(c).alias(c) for c in others], F.array(*hashes).alias(out_col))
+    hashes = F.when(F.size("terms") > 0, _part_hashes("terms")).otherwise(F.col("whole"))
+    return found.select(*[F.col("of").getField(c).alias(c) for c in others], hashes.alias(out_col))
+
+
+def _part_hashes(terms_col: str) -> Column:
+    """The hash of all terms, and of those in each random part."""
+    parts = [F.filter(terms_col, _in_part(size, bit, k)) for size, n, bit in PARTS for k in range(n)]
+    return F.array(F.hash(terms_col), *[F.hash(part) for part in parts])
 
 
 def _in_part(size: int, bit: int, k: int):
