@@ -32,7 +32,7 @@ from voltlake.session import checkpoint_root
 CLASSES = 60
 CLUSTERED = 1 << 17
 CONTEXT = (1 << 14) - 1
-ROUNDS = 6
+ROUNDS = 8
 TOKENS_AT_ONCE = 4_000_000
 WORDS_AT_ONCE = 400_000
 UNSEEN = 0.1
