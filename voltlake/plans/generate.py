@@ -1,8 +1,8 @@
 """Generation jobs sized by a folder of tables.
 
-Each generator takes its ids or row counts from the given tables, so the
-generated data grows with them. ``generate_warehouse`` writes all nine
-tables in dependency order, sets the initial connector states and returns
+Each generator takes its ids from the given tables. Vehicles, sessions and
+tickets are ``n`` rows, whatever the size of the tables. ``generate_warehouse``
+takes these counts from the tables too. It writes all nine tables in dependency order, sets the initial connector states and returns
 the row count of every table written.
 """
 
