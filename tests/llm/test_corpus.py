@@ -207,6 +207,14 @@ def test_models_learn_held_out_labels(spark, odd):
     assert quality_rules.train(docs, labels.limit(0)).rules == {}
 
 
+def test_toxicity_keeps_words_that_tell_only_as_a_pair(spark):
+    # Made-up texts: toxic with exactly one of two words, so neither word alone goes with the label.
+    rows = [(k, "same" + " zog" * (k % 2) + " mip" * (k // 2 % 2), int(k % 2 != k // 2 % 2)) for k in range(80)]
+    frame = spark.createDataFrame(rows, DOCS + ", toxic int")
+    machine = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert machine.rows_of(b"zog") and machine.rows_of(b"mip")
+
+
 def test_class_model_is_a_distribution_and_beats_word_counts(spark, odd):
     rng = random.Random(7)
     # Two made-up languages: words of one never follow words of the other.

@@ -6,8 +6,8 @@ the product of two terms' vectors is what the pair adds to the score when both
 occur. So the model can tell an insult beside the name of a group from either
 alone.
 
-It is fitted on a bounded number of labelled texts, with terms that tell the
-labels apart, and then scores any number of texts. Its size is fixed.
+It is fitted on a bounded number of labelled texts, with all terms that
+a few of them hold, and then scores any number of texts. Its size is bounded.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ PLACES = 1 << 20
 FACTORS = 4
 STEMS = (4, 5, 6, 7)
 MOST_LABELLED = 20_000
-MOST_TERMS = 4_000
+LEAST_TEXTS = 3
+TERMS_AT_ONCE = 500_000
 KNOWN_WORDS = 400_000
 
 
@@ -72,16 +73,13 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def telling_terms(known: DataFrame, n: int, n_toxic: int, most: int) -> list[int]:
-    """The terms whose texts' labels differ most from the rest, by the chi-squared statistic."""
-    held, toxic = F.count("label"), F.sum("label")
-    expected = F.col("held") * n_toxic / n
-    spread = expected * (1 - n_toxic / n) * (1 - F.col("held") / n) + 1e-9
-    counts = known.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        held.alias("held"), toxic.alias("toxic")
-    ).where((F.col("held") >= 3) & (F.col("held") < n))
-    best = counts.withColumn("chi", (F.col("toxic") - expected) ** 2 / spread).where("chi > 11")
-    return [row["term"] for row in best.orderBy(F.desc("chi"), "term").limit(most).collect()]
+def usual_terms(known: DataFrame, n: int, least: int = LEAST_TEXTS) -> list[int]:
+    """The terms of at least ``least`` of the ``n`` texts, but not of all.
+
+    How a term alone goes with the labels doesn't matter: it may tell them apart only beside another.
+    """
+    counts = known.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("term").alias("held"))
+    return counts.where((F.col("held") >= least) & (F.col("held") < n)).select("term").toArrow()["term"].to_pylist()
 
 
 def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, rounds: int = 60, seed: int = 7):
@@ -89,8 +87,8 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
 
     ``terms`` holds the terms of all texts one after another, each one of
     ``places``; ``n_terms`` says how many each text has. Without terms it gives
-    every text the share of toxic ones. Vectors are walked one factor at a time
-    to keep memory at a few numbers per term of a text.
+    every text the share of toxic ones. Texts are walked a stretch at a time, so
+    memory is little more than one number per term of a text.
     """
     import numpy as np
 
@@ -101,47 +99,61 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
     weights, vectors = np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, (m, factors))
     if not m:
         return FactorizationMachine(places, weights, vectors, bias)
-    order = np.argsort(places)
-    term = order[np.searchsorted(np.asarray(places)[order], terms)]
-    text = np.repeat(np.arange(n), n_terms)
+    row = np.zeros(PLACES, np.int32)
+    row[places] = np.arange(m)
+    term, ends = row[terms], np.concatenate([[0], np.cumsum(n_terms)])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(term), TERMS_AT_ONCE)).tolist() + [n])
     balance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) ** 0.5
     steps_w, steps_v, step_b = np.full(m, 1e-6), np.full((m, factors), 1e-6), 1e-6
 
     for _ in range(rounds):
-        z = bias + np.bincount(text, weights[term], minlength=n)
-        sums = np.zeros((factors, n))
-        for f in range(factors):
-            own = vectors[term, f]
-            sums[f] = np.bincount(text, own, minlength=n)
-            z += (sums[f] ** 2 - np.bincount(text, own**2, minlength=n)) / 2
-        error = balance * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        by_term = np.bincount(term, error[text], minlength=m)
-        grad_w = by_term + 1e-5 * weights
+        grad_w, grad_v, grad_b = 1e-5 * weights, 1e-4 * vectors, 0.0
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            own, size = term[ends[start]:ends[end]], end - start
+            text = np.repeat(np.arange(size), n_terms[start:end])
+            z = bias + np.bincount(text, weights[own], minlength=size)
+            sums = np.zeros((factors, size))
+            for f in range(factors):
+                held = vectors[own, f]
+                sums[f] = np.bincount(text, held, minlength=size)
+                z += (sums[f] ** 2 - np.bincount(text, held**2, minlength=size)) / 2
+            error = balance[start:end] * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[start:end]) / n
+            by_term = np.bincount(own, error[text], minlength=m)
+            grad_w += by_term
+            for f in range(factors):
+                grad_v[:, f] += np.bincount(own, (error * sums[f])[text], minlength=m) - by_term * vectors[:, f]
+            grad_b += error.sum()
         steps_w += grad_w**2
         weights -= 0.3 * grad_w / np.sqrt(steps_w)
-        for f in range(factors):
-            others = np.bincount(term, (error * sums[f])[text], minlength=m) - by_term * vectors[:, f]
-            grad_v = others + 1e-4 * vectors[:, f]
-            steps_v[:, f] += grad_v**2
-            vectors[:, f] -= 0.02 * grad_v / np.sqrt(steps_v[:, f])
-        step_b += error.sum() ** 2
-        bias -= 0.1 * error.sum() / np.sqrt(step_b)
+        steps_v += grad_v**2
+        vectors -= 0.02 * grad_v / np.sqrt(steps_v)
+        step_b += grad_b**2
+        bias -= 0.1 * grad_b / np.sqrt(step_b)
     return FactorizationMachine(places, weights, vectors, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_labelled: int = MOST_LABELLED, **columns):
     """Fit a machine on at most about ``most_labelled`` labelled texts of ``docs``.
 
-    Spark counts the terms and picks the telling ones; only those reach the driver.
+    Spark counts the terms; only those of several texts reach the driver.
     """
+    import numpy as np
+
     checkpoint_root(docs.sparkSession)
     texts = labelled_texts(docs, labels, label_col, most_labelled, **columns)
     known = annotate(texts, "text", {"terms": "array<int>"}, lambda: lambda text: (text_terms(text),), keep=["label"]).checkpoint()
     n, n_toxic = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    places = telling_terms(known, n, n_toxic, MOST_TERMS) if 0 < n_toxic < n else []
-    told = known.select("label", F.filter("terms", lambda term: term.isin(places)).alias("terms")).toArrow()
-    terms = told["terms"].combine_chunks()
-    return fit(places, terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), told["label"].to_numpy())
+    places = sorted(usual_terms(known, n)) if 0 < n_toxic < n else []
+    terms, n_terms, labels = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    usual = np.zeros(PLACES, bool)
+    usual[places] = True
+    for batch in known.select("label", "terms").toArrow().to_batches():
+        own, sizes = batch["terms"].flatten().to_numpy(), batch["terms"].value_lengths().to_numpy()
+        kept = usual[own]
+        terms.append(own[kept])
+        n_terms.append(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[kept], minlength=len(sizes)))
+        labels.append(batch["label"].to_numpy())
+    return fit(places, np.concatenate(terms), np.concatenate(n_terms), np.concatenate(labels))
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
