@@ -7,11 +7,14 @@ on it and returns one row per document, with long results as digests.
 from __future__ import annotations
 
 from hashlib import sha256
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import brown_lm, decontaminate, license_scan, pair_bpe, quality_rules, shard_tree, simhash, toxicity
+from voltlake.llm import (
+    brown_lm, decontaminate, license_scan, packing, pair_bpe, quality_rules, shard_tree, simhash, toxicity,
+)
 from voltlake.llm.learning import fold
 
 N_SHARDS = 16
@@ -111,3 +114,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of the tokenised documents with its place in a training sequence."""
+
+    def digest(ids: bytes) -> tuple:
+        return (crc32(ids),)
+
+    pieces = packing.cut_documents(
+        table(spark, folder, "documents"), keep=["doc_id"], summarise=digest, fields={"ids_crc32": "long"}
+    )
+    return packing.pack(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
