@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from voltlake.llm.text import ARROW_TYPES, column, texts_in
+from voltlake.llm.text import ARROW_TYPES, column, id_lists, texts_in
 from voltlake.session import checkpoint_root
 
 VOCABULARY = "word_bpe_49k.json"
@@ -109,16 +109,6 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def id_lists(ids: list[bytes]) -> pa.Array:
-    """Little-endian 32-bit ids as an Arrow column of lists, without a Python number for each."""
-    offsets, total = [0], 0
-    for x in ids:
-        total += len(x) // 4
-        offsets.append(total)
-    values = pa.Array.from_buffers(pa.int32(), total, [None, pa.py_buffer(b"".join(ids))])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
 def cut_documents(
     docs: DataFrame,
     tokenizer: str | None = None,

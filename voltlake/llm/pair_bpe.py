@@ -233,7 +233,7 @@ def encode(
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
-    value = summarise or (lambda encoder, ids: (memoryview(ids).cast("I").tolist(),))
+    value = summarise or (lambda encoder, ids: (ids,))
 
     def per_task():
         encoder = PairEncoder(shared.value)

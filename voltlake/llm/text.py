@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_ROWS = 256
+GROUP_ROWS = 2048
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -55,6 +56,22 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def id_lists(ids: list[bytes]) -> pa.Array:
+    """Lists of 32-bit numbers, given as bytes, as an Arrow column, without a Python number for each."""
+    offsets, total = [0], 0
+    for x in ids:
+        total += len(x) // 4
+        offsets.append(total)
+    values = pa.Array.from_buffers(pa.int32(), total, [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def as_column(values: list, kind: str) -> pa.Array:
+    if kind == "array<int>" and values and isinstance(values[0], bytes):
+        return id_lists(values)
+    return pa.array(values, type=ARROW_TYPES[kind])
+
+
 def texts_in(batch: pa.RecordBatch, name: str) -> Iterator[bytes]:
     col = batch.column(batch.schema.get_field_index(name))
     as_bytes = pa.large_binary() if pa.types.is_large_string(col.type) else pa.binary()
@@ -77,8 +94,9 @@ def annotate(
     ``per_task`` runs once in each task and returns the function that turns
     one text into a tuple of the values of ``fields`` (name -> Spark type);
     it also gets the values of the columns in ``also``. With ``grouped`` the
-    function takes an iterator of texts instead and yields a tuple for each,
-    so that it may work on several at once.
+    function takes an iterator of up to ``GROUP_ROWS`` texts instead and yields a
+    tuple for each, so that it may work on several at once. A list of 32-bit
+    numbers may be given as its bytes.
     An existing column with a new field's name is replaced.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c not in fields]
@@ -89,13 +107,14 @@ def annotate(
 
     def run(batches):
         value_of = per_task()
-        for batch in batches:
+        rows = GROUP_ROWS if grouped else 1 << 30
+        for batch in (b.slice(at, rows) for b in batches for at in range(0, max(1, b.num_rows), rows)):
             texts = texts_in(batch, text_col)
             others = [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in also]
             values = list(value_of(texts)) if grouped else [value_of(*row) for row in zip(texts, *others)]
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             for k, kind in enumerate(fields.values()):
-                columns.append(pa.array([v[k] for v in values], type=ARROW_TYPES[kind]))
+                columns.append(as_column([v[k] for v in values], kind))
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, *fields])
 
     return source.mapInArrow(run, schema)
