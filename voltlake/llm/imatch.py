@@ -56,7 +56,7 @@ def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high: flo
 
 
 def with_fingerprint(
-    df: DataFrame, words: DataFrame, text_col: str = "text", out_col: str = "fingerprint"
+    df: DataFrame, words: DataFrame, text_col: str = "text", out_col: str = "fingerprint", dealt_by: str | None = None
 ) -> DataFrame:
     """The other columns of ``df`` and ``out_col``, an array of one hash for each part of the lexicon.
 
@@ -64,24 +64,30 @@ def with_fingerprint(
     fingerprints. The first place has the hash of all the text's terms in the
     lexicon. Texts without any are hashed by all their own distinct terms, in
     the same parts. Rows keep their number; the text itself is left out of the
-    result.
+    result. An empty table gives no rows.
+
+    ``dealt_by`` may name a column by which the rows have just been shuffled, with
+    few rows to a value; their terms then stay where they are.
     """
     others = [c for c in df.columns if c not in (text_col, out_col)]
+    dealt = [column(dealt_by).alias("dealt")] if dealt_by else []
+    keys = ["dealt", "row"] if dealt_by else ["row"]
     rows = df.select(
-        F.monotonically_increasing_id().alias("row"), F.struct(*[column(c) for c in others]).alias("of"), terms(column(text_col)).alias("own")
+        *dealt, F.monotonically_increasing_id().alias("row"),
+        F.struct(*[column(c) for c in others]).alias("of"), terms(column(text_col)).alias("own"),
     )
     # The entry null keeps texts without a known term. Only its row carries the other columns.
     hashed = rows.withColumn("hashed", F.sort_array(F.array_distinct(F.transform("own", lambda term: F.hash(term)))))
     whole = hashed.withColumn("whole", _part_hashes("hashed"))
-    spread = whole.select("row", "of", "whole", F.explode(F.array_append("own", F.lit(None).cast("bigint"))).alias("term"))
+    spread = whole.select(*keys, "of", "whole", F.explode(F.array_append("own", F.lit(None).cast("bigint"))).alias("term"))
     known = words.select("term", F.hash("term").alias("known"))
     if words.count() <= BROADCAST_TERMS:
         known = F.broadcast(known)
     last = F.col("term").isNull()
     kept = spread.join(known, "term", "left").where(F.col("known").isNotNull() | last).select(
-        "row", "known", F.when(last, F.struct("of", "whole")).alias("rest")
+        *keys, "known", F.when(last, F.struct("of", "whole")).alias("rest")
     )
-    found = kept.groupBy("row").agg(
+    found = kept.groupBy(*keys).agg(
         F.sort_array(F.collect_set("known")).alias("terms"), F.first("rest", ignorenulls=True).alias("rest")
     ).select("terms", "rest.of", "rest.whole")
     hashes = F.when(F.size("terms") > 0, _part_hashes("terms")).otherwise(F.col("whole"))
