@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltlake.llm import hard_negatives, packing, prefix_trie
+from voltlake.llm import hard_negatives, packing, prefix_trie, toxicity
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -162,3 +162,18 @@ def test_vectors_with_parts_that_are_no_numbers_are_left_out(spark):
     rows = [([0.5, -0.001],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,), ([],)]
     got = spark.createDataFrame(rows, "v array<float>").select(hard_negatives.whole_numbers(F.col("v")).alias("v"))
     assert [r["v"] for r in got.collect()] == [[128, -1], None, None, None, None, []]
+
+
+def test_toxicity_learns_words_that_tell_only_as_a_pair(spark):
+    rng = random.Random(9)
+
+    def texts(n):
+        for k in range(n):
+            rude, group = rng.random() < 0.5, rng.random() < 0.5
+            words = [f"w{rng.randrange(60)}" for _ in range(8)] + ["rude"] * rude + ["group"] * group
+            yield k, " ".join(rng.sample(words, len(words))), int(rude != group)
+
+    known, new = (spark.createDataFrame(list(texts(n)), "doc_id long, text string, toxic int") for n in (1000, 300))
+    machine = toxicity.train(known.drop("toxic"), known.drop("text"))
+    judged = toxicity.with_toxicity(new, machine).collect()
+    assert sum((row["score"] >= 0.5) == row["toxic"] for row in judged) >= 285

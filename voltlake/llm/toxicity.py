@@ -23,6 +23,12 @@ from voltlake.session import checkpoint_root
 
 PLACES = 1 << 20
 FACTORS = 4
+# First size of the vectors and their step. With smaller ones, pairs of terms are hardly learned.
+SPREAD, STEP = 0.1, 0.1
+# What a term's texts have to say about it must be so many times what chance would say.
+CHANCE = 4.0
+# Rounds before which terms that say nothing are left out of the texts.
+LOOK_AGAIN = (3, 10, 25)
 STEMS = (4, 5, 6, 7)
 MOST_LABELLED = 20_000
 LEAST_TEXTS = 3
@@ -96,21 +102,28 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
     n, m = len(y), len(places)
-    weights, vectors = np.zeros(m), np.random.default_rng(seed).normal(0, 0.01, (m, factors))
+    weights, vectors = np.zeros(m), np.random.default_rng(seed).normal(0, SPREAD, (m, factors))
     if not m:
         return FactorizationMachine(places, weights, vectors, bias)
     row = np.zeros(PLACES, np.int32)
     row[places] = np.arange(m)
-    term, ends = row[terms], np.concatenate([[0], np.cumsum(n_terms)])
-    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(term), TERMS_AT_ONCE)).tolist() + [n])
+    term, sizes = row[terms], np.asarray(n_terms)
     balance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) ** 0.5
-    steps_w, steps_v, step_b = np.full(m, 1e-6), np.full((m, factors), 1e-6), 1e-6
-
-    for _ in range(rounds):
-        grad_w, grad_v, grad_b = 1e-5 * weights, 1e-4 * vectors, 0.0
+    steps_w, steps_v, step_b = np.full(m, 1e-12), np.full(m, 1e-12), 1e-12
+    used = np.ones(m, bool)
+
+    for turn in range(rounds):
+        if turn in LOOK_AGAIN:
+            used = (weights != 0) | vectors.any(1)
+            of_text = np.repeat(np.arange(n), sizes)[used[term]]
+            term, sizes = term[used[term]], np.bincount(of_text, minlength=n)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, len(term), TERMS_AT_ONCE)).tolist() + [n])
+        grad_w, grad_v, grad_b = np.zeros(m), np.zeros((m, factors)), 0.0
+        noise_w, noise_v = np.zeros(m), np.zeros(m)
         for start, end in zip(cuts[:-1], cuts[1:]):
             own, size = term[ends[start]:ends[end]], end - start
-            text = np.repeat(np.arange(size), n_terms[start:end])
+            text = np.repeat(np.arange(size), sizes[start:end])
             z = bias + np.bincount(text, weights[own], minlength=size)
             sums = np.zeros((factors, size))
             for f in range(factors):
@@ -120,13 +133,23 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
             error = balance[start:end] * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[start:end]) / n
             by_term = np.bincount(own, error[text], minlength=m)
             grad_w += by_term
+            noise_w += np.bincount(own, (error**2)[text], minlength=m)
+            noise_v += np.bincount(own, (error**2 * (sums**2).sum(0))[text], minlength=m)
             for f in range(factors):
                 grad_v[:, f] += np.bincount(own, (error * sums[f])[text], minlength=m) - by_term * vectors[:, f]
             grad_b += error.sum()
+        # The terms left in the last rounds are fitted in full.
+        chance = CHANCE if turn < LOOK_AGAIN[-1] else 0.0
         steps_w += grad_w**2
-        weights -= 0.3 * grad_w / np.sqrt(steps_w)
-        steps_v += grad_v**2
-        vectors -= 0.02 * grad_v / np.sqrt(steps_v)
+        pace = 0.3 / np.sqrt(steps_w)
+        weights -= pace * np.where(used, grad_w, 0)
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - pace * chance * np.sqrt(noise_w))
+        steps_v += (grad_v**2).mean(1)
+        pace = STEP / np.sqrt(steps_v)
+        vectors -= pace[:, None] * grad_v
+        length = np.sqrt((vectors**2).sum(1))
+        left = np.maximum(0, length - pace * chance * np.sqrt(noise_v)) / np.maximum(length, 1e-12)
+        vectors *= left[:, None]
         step_b += grad_b**2
         bias -= 0.1 * grad_b / np.sqrt(step_b)
     return FactorizationMachine(places, weights, vectors, float(bias))
