@@ -101,23 +101,28 @@ def ingest_meter_readings(spark: SparkSession, source_dir: str,
                           target: str | None = None) -> DataFrame:
     """Append readings whose session exists, sorted for range scans; quarantine the rest.
 
-    Returns the reading table.
+    The new rows are published as a part of the reading table, which is returned.
     """
-    target = target or new_work_dir(spark, "readings-load")
-    t = Tables(spark, source_dir)
-    sessions = t.raw("charging_sessions").select(*SESSION_KEY)
-    flagged = LD.flag_rows(t.distinct("meter_readings"), "meter_readings",
+    target = _target(spark, target, "readings-load")
+    wh = W.Warehouse(spark, target)
+    state = _State(spark, source_dir, wh)
+    sessions = (state.sessions() if state.published else state.t.raw("charging_sessions")).select(*SESSION_KEY)
+    flagged = LD.flag_rows(state.t.distinct("meter_readings"), "meter_readings",
                            {"readings_session": sessions}, keys=False).checkpoint()
     _quarantine(flagged, target, "meter_readings")
-    good = LD.accepted(flagged)
-    table = f"{target}/meter_readings"
-    wh = W.Warehouse(spark, target)
-    if wh.path_exists(table):
-        stored = spark.read.schema(SCHEMAS["meter_readings"]).parquet(table).select("reading_id")
-        good = good.join(stored, "reading_id", "left_anti")
+    good = _not_stored(wh, "meter_readings", LD.accepted(flagged), "reading_id")
+    version = wh.new_version()
+    path = wh.table_path(version, "meter_readings")
     order = ["session_start", "session_id", "reading_time", "reading_id"]
-    W.write_sorted(good, table, cluster_by=order, order_by=order, mode="append")
-    return spark.read.schema(SCHEMAS["meter_readings"]).parquet(table)
+    W.write_sorted(good, path, cluster_by=order, order_by=order)
+    wh.publish(version, {wh.part_key("meter_readings", version): path})
+    return wh.read_any("meter_readings", SCHEMAS["meter_readings"])
+
+
+def _not_stored(wh: W.Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` but for those whose ``key`` the warehouse has published before."""
+    stored = wh.read_any(table, SCHEMAS[table])
+    return rows if stored is None else rows.join(stored.select(key), key, "left_anti")
 
 
 def ingest_dimensions(spark: SparkSession, source_dir: str,
@@ -159,27 +164,23 @@ def ingest_maintenance_tickets(spark: SparkSession, source_dir: str,
     """
     target = _target(spark, target, "tickets-load")
     wh = W.Warehouse(spark, target)
-    t = Tables(spark, source_dir)
-    connectors = wh.read_any("connectors", SCHEMAS["connectors"]) or t.raw("connectors")
-    flagged = LD.flag_rows(t.raw("maintenance_tickets"), "maintenance_tickets",
+    state = _State(spark, source_dir, wh)
+    connectors = state.table("connectors")
+    flagged = LD.flag_rows(state.t.raw("maintenance_tickets"), "maintenance_tickets",
                            {"tickets_connector": connectors}, keys=False).checkpoint()
     _quarantine(flagged, target, "maintenance_tickets")
-    good = LD.accepted(flagged)
-    table = f"{target}/maintenance_tickets"
-    if wh.path_exists(table):
-        stored = spark.read.schema(SCHEMAS["maintenance_tickets"]).parquet(table)
-        good = good.join(stored.select("ticket_id"), "ticket_id", "left_anti")
-    good.write.mode("append").parquet(table)
-    tickets = spark.read.schema(SCHEMAS["maintenance_tickets"]).parquet(table)
+    good = _not_stored(wh, "maintenance_tickets", LD.accepted(flagged), "ticket_id")
     version = wh.new_version()
-    sessions = wh.read_any("charging_sessions", BILLED_SESSIONS)
-    if sessions is None:
-        sessions = t.raw("charging_sessions")
-    refreshed = S.refresh_connector_status(connectors, sessions, tickets)
+    part = wh.table_path(version, "maintenance_tickets")
+    good.write.parquet(part)
+    tickets = spark.read.schema(SCHEMAS["maintenance_tickets"]).parquet(part)
+    stored = wh.read_any("maintenance_tickets", SCHEMAS["maintenance_tickets"])
+    refreshed = S.refresh_connector_status(connectors, state.session_statuses(),
+                                           tickets if stored is None else stored.unionByName(tickets))
     path = wh.table_path(version, "connectors")
     refreshed.write.parquet(path)
-    wh.publish(version, {"connectors": path, "maintenance_tickets": table})
-    return tickets
+    wh.publish(version, {"connectors": path, wh.part_key("maintenance_tickets", version): part})
+    return wh.read_any("maintenance_tickets", SCHEMAS["maintenance_tickets"])
 
 
 def refresh_connector_status(spark: SparkSession, source_dir: str,
@@ -187,11 +188,11 @@ def refresh_connector_status(spark: SparkSession, source_dir: str,
     """Write the connector table with statuses from started sessions and open tickets."""
     target = _target(spark, target, "connector-refresh")
     wh = W.Warehouse(spark, target)
-    t = Tables(spark, source_dir)
+    state = _State(spark, source_dir, wh)
     version = wh.new_version()
     path = wh.table_path(version, "connectors")
-    S.refresh_connector_status(t.raw("connectors"), t.raw("charging_sessions"),
-                               t.raw("maintenance_tickets")).write.parquet(path)
+    S.refresh_connector_status(state.table("connectors"), state.session_statuses(),
+                               state.table("maintenance_tickets")).write.parquet(path)
     wh.publish(version, {"connectors": path})
     return spark.read.schema(SCHEMAS["connectors"]).parquet(path)
 
@@ -213,6 +214,10 @@ class _State:
             return self.wh.read_sessions(BILLED_SESSIONS, positions)
         return billed_raw(self.t)
 
+    def session_statuses(self) -> DataFrame:
+        """Sessions as far as their status matters, which needs no bill."""
+        return self.sessions() if self.published else self.t.raw("charging_sessions")
+
     def table(self, name: str) -> DataFrame:
         got = self.wh.read_any(name, SCHEMAS[name])
         return got if got is not None else self.t.raw(name)
@@ -474,7 +479,8 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, target: str | None =
     paths["connectors"] = wh.table_path(version, "connectors")
     W.write_bucketed(refreshed, f"connectors_{version.replace('-', '_')}", paths["connectors"],
                      "station_id", buckets)
-    wh.publish(version, paths)
+    # All that later jobs added to an earlier load goes, and so does their progress.
+    wh.publish(version, paths, replace=(*REBUILD_ORDER, "transitions", PROGRESS))
     counts = []
     for table in REBUILD_ORDER:
         df = (_version_sessions(wh, version) if table == "charging_sessions"

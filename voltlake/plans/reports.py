@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators import reports as R
 from voltlake.operators.billing import billed_sessions
+from voltlake.sources.published import PublishedTables
 from voltlake.sources.tables import Tables
 
 SESSION_COLUMNS = R.SESSION_COLUMNS
@@ -82,9 +83,15 @@ def _detail_inputs(t: Tables, start: str, end: str):
 
 def completed_session_details(spark: SparkSession, source_dir: str,
                               start: str = "2025-01-01 00:00:00",
-                              end: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Session detail report: completed sessions of a period with their parents."""
-    return R.completed_session_details(*_detail_inputs(Tables(spark, source_dir), start, end))
+                              end: str = "2026-01-01 00:00:00",
+                              warehouse: str | None = None) -> DataFrame:
+    """Session detail report: completed sessions of a period with their parents.
+
+    With ``warehouse`` the tables published there are read instead of the raw
+    ones, and of the sessions only the ranges that the period touches.
+    """
+    t = PublishedTables(spark, warehouse, start, end) if warehouse else Tables(spark, source_dir)
+    return R.completed_session_details(*_detail_inputs(t, start, end))
 
 
 _DETAIL_FROM_SQL = """
@@ -217,11 +224,14 @@ def _utilization_inputs(t: Tables):
 
 
 def high_utilization_connectors(spark: SparkSession, source_dir: str,
-                                min_sessions: int = 25) -> DataFrame:
-    """Connector utilization report over above-average completed sessions."""
-    return R.high_utilization_connectors(
-        *_utilization_inputs(Tables(spark, source_dir)), min_sessions=min_sessions
-    )
+                                min_sessions: int = 25,
+                                warehouse: str | None = None) -> DataFrame:
+    """Connector utilization report over above-average completed sessions.
+
+    With ``warehouse`` the tables published there are read instead of the raw ones.
+    """
+    t = PublishedTables(spark, warehouse) if warehouse else Tables(spark, source_dir)
+    return R.high_utilization_connectors(*_utilization_inputs(t), min_sessions=min_sessions)
 
 
 def connector_utilization_totals(spark: SparkSession, source_dir: str,

@@ -44,9 +44,15 @@ def range_filter(start: str | None, end: str | None) -> Column:
     because Spark cannot derive the folder value from the timestamp; adding
     this predicate lets the scan skip folders that cannot match.
     """
+    positions = positions_between(start, end)
+    return F.col(RANGE_COLUMN).between(positions[0], positions[-1])
+
+
+def positions_between(start: str | None, end: str | None) -> list[int]:
+    """The ranges that can hold ``start <= session_start < end``."""
     lo = 1 if start is None else _position_of(start)
     hi = 4 if end is None else _position_of(end, exclusive=True)
-    return F.col(RANGE_COLUMN).between(lo, hi)
+    return list(range(lo, max(lo, hi) + 1))
 
 
 def _position_of(ts: str, exclusive: bool = False) -> int:
@@ -101,10 +107,18 @@ def write_range_partitioned(sessions: DataFrame, path: str) -> None:
     )
 
 
-def read_range_partitioned(spark: SparkSession, path: str,
-                           base: StructType | None = None) -> DataFrame:
-    """Read a range-partitioned session table with its range column typed as int."""
-    return spark.read.schema(ranged_sessions_schema(base)).parquet(path)
+def read_range_partitioned(spark: SparkSession, path: str, base: StructType | None = None,
+                           start: str | None = None, end: str | None = None) -> DataFrame:
+    """Read a range-partitioned session table, or only the sessions with ``start <= session_start < end``.
+
+    For a period, only the folders of the ranges that it touches are read.
+    """
+    rows = spark.read.schema(ranged_sessions_schema(base)).parquet(path)
+    if start is not None:
+        rows = rows.where(F.col("session_start") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        rows = rows.where(F.col("session_start") < F.lit(end).cast("timestamp_ntz"))
+    return rows if start is None and end is None else rows.where(range_filter(start, end))
 
 
 def write_sorted(df: DataFrame, path: str, cluster_by: list[str], order_by: list[str],
