@@ -92,7 +92,7 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
     """A machine fitted to texts, by gradient descent with a step size of its own for each term (Adagrad).
 
     ``terms`` holds the terms of all texts one after another, each one of
-    ``places``; ``n_terms`` says how many each text has. Without terms it gives
+    ``places``; they are overwritten. ``n_terms`` says how many each text has. Without terms it gives
     every text the share of toxic ones. Texts are walked a stretch at a time, so
     memory is little more than one number per term of a text.
     """
@@ -107,7 +107,11 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
         return FactorizationMachine(places, weights, vectors, bias)
     row = np.zeros(PLACES, np.int32)
     row[places] = np.arange(m)
-    term, sizes = row[terms], np.asarray(n_terms)
+    sizes = np.array(n_terms)
+    # The terms are numbered, and later thinned out, in place: they take up most of the memory.
+    term = np.asarray(terms)
+    for at in range(0, len(term), TERMS_AT_ONCE):
+        term[at:at + TERMS_AT_ONCE] = row[term[at:at + TERMS_AT_ONCE]]
     balance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) ** 0.5
     steps_w, steps_v, step_b = np.full(m, 1e-12), np.full(m, 1e-12), 1e-12
     used = np.ones(m, bool)
@@ -115,10 +119,19 @@ def fit(places: list[int], terms, n_terms, labels, factors: int = FACTORS, round
     for turn in range(rounds):
         if turn in LOOK_AGAIN:
             used = (weights != 0) | vectors.any(1)
-            of_text = np.repeat(np.arange(n), sizes)[used[term]]
-            term, sizes = term[used[term]], np.bincount(of_text, minlength=n)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        cuts = np.unique(np.searchsorted(ends, np.arange(0, len(term), TERMS_AT_ONCE)).tolist() + [n])
+            n_kept = 0
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                own = term[ends[start]:ends[end]]
+                kept = used[own]
+                text = np.repeat(np.arange(end - start), sizes[start:end])
+                sizes[start:end] = np.bincount(text[kept], minlength=end - start)
+                own = own[kept]
+                term[n_kept:n_kept + len(own)] = own
+                n_kept += len(own)
+            term = term[:n_kept]
+        if turn == 0 or turn in LOOK_AGAIN:
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            cuts = np.unique(np.searchsorted(ends, np.arange(0, len(term), TERMS_AT_ONCE)).tolist() + [n])
         grad_w, grad_v, grad_b = np.zeros(m), np.zeros((m, factors)), 0.0
         noise_w, noise_v = np.zeros(m), np.zeros(m)
         for start, end in zip(cuts[:-1], cuts[1:]):
@@ -176,7 +189,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_lab
         terms.append(own[kept])
         n_terms.append(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[kept], minlength=len(sizes)))
         labels.append(batch["label"].to_numpy())
-    return fit(places, np.concatenate(terms), np.concatenate(n_terms), np.concatenate(labels))
+    terms = np.concatenate(terms)
+    return fit(places, terms, np.concatenate(n_terms), np.concatenate(labels))
 
 
 def with_toxicity(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
