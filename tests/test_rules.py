@@ -275,6 +275,22 @@ def test_approximate_profile_is_close(spark):
     assert close >= 0.95 * len(exact)
 
 
+def test_closing_readings_are_not_gathered_by_one_task(spark, monkeypatch):
+    """The first sessions are picked by number: a limit would bring them all to one task."""
+    plans, number = [], K.assign_surrogate_keys
+
+    def numbered(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return number(df, *args, **kwargs)
+
+    monkeypatch.setattr(K, "assign_surrogate_keys", numbered)
+    src = sf_dir("sf0.001")
+    few, more = (generate.closing_readings(spark, src, n=n, first_id=7).collect() for n in (3, 5))
+    assert len(plans) == 2 and not any("Limit" in plan for plan in plans)
+    assert sorted(r.reading_id for r in more) == [7, 8, 9, 10, 11]
+    assert sorted(few) == sorted(more)[:3]
+
+
 def test_range_filter_prunes_session_folders(spark):
     src = sf_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="voltlake-ranged-") + "/s"

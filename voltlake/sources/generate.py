@@ -370,13 +370,11 @@ def closing_readings(sessions: DataFrame, connectors: DataFrame, first_id, n: in
     """A near-final reading for the first ``n`` completed sessions whose connector exists.
 
     ``sessions`` must hold each session row once; ``first_id`` is the id of
-    the first new reading (an int or a scalar column).
+    the first new reading (an int or a scalar column). The first ``n`` are
+    picked by their number, so no task has to hold them all.
     """
     power = connectors.select("connector_id", "max_power_kw").dropDuplicates(["connector_id"])
-    s = (
-        sessions.where(F.col("session_status") == "COMPLETED").join(power, "connector_id")
-        .orderBy("session_id", "session_start").limit(n)
-    )
+    s = sessions.where(F.col("session_status") == "COMPLETED").join(power, "connector_id")
     start, end = F.col("session_start"), F.col("session_end")
     five = add_seconds(start, F.lit(300))
     time = F.when(end.isNull(), five).otherwise(F.greatest(five, add_seconds(end, F.lit(-120))))
@@ -387,6 +385,6 @@ def closing_readings(sessions: DataFrame, connectors: DataFrame, first_id, n: in
         .alias("connector_power_kw"),
         F.col("energy_kwh").cast("decimal(10,3)").alias("cumulative_kwh"),
     )
-    start_after = (first_id - 1) if not isinstance(first_id, Column) else first_id - 1
-    return K.assign_surrogate_keys(rows, ["session_id", "session_start"], start_after,
-                                   "reading_id").select(*SCHEMAS["meter_readings"].fieldNames())
+    numbered = K.assign_surrogate_keys(rows, ["session_id", "session_start"], first_id - 1, "reading_id")
+    return numbered.where(F.col("reading_id") < first_id + n).select(
+        *SCHEMAS["meter_readings"].fieldNames())
