@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from voltlake.operators import keys as K
+from voltlake.operators import quality as Q
 from voltlake.plans import billing, generate, jobs, layout, quality, reports
 from voltlake.schema import SCHEMAS
 from voltlake.sources import warehouse as W
@@ -275,6 +276,17 @@ def test_approximate_profile_is_close(spark):
     assert close >= 0.95 * len(exact)
 
 
+def test_profile_reads_rows_once_per_column_without_copying_them(spark):
+    """One column at a time is grouped, repeats and NULLs counted."""
+    rows = spark.createDataFrame([(1, "b"), (1, None), (None, "B"), (None, "b")], "k long, v string")
+    got = Q.profile_tables({"t": rows, "none": rows.limit(0)})
+    assert "Expand" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {
+        ("t", "k", 4, 2, 1, "1", "1"), ("t", "v", 4, 1, 2, "B", "b"),
+        ("none", "k", 0, 0, 0, None, None), ("none", "v", 0, 0, 0, None, None),
+    }
+
+
 def test_closing_readings_are_not_gathered_by_one_task(spark, monkeypatch):
     """The first sessions are picked by number: a limit would bring them all to one task."""
     plans, number = [], K.assign_surrogate_keys
