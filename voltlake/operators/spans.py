@@ -40,7 +40,9 @@ def sweep(spans: DataFrame, touching: bool) -> DataFrame:
     events = events.withColumn("slice", F.floor(F.unix_date(F.col("at").cast("date")) / SLICE_DAYS))
     order = ["at", F.desc("opens") if touching else F.asc("opens")]
     until = Window.partitionBy(KEY, "slice").orderBy(*order)
-    before, so_far = (until.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    before = until.rowsBetween(Window.unboundedPreceding, -1)
+    # Events at the same time have no order of their own, so all of them count.
+    so_far = until.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     opens = F.col("opens").cast("long")
     zero = F.lit(0).cast("long")
     counted = events.join(_carry(events, {"opened": opens, "closed": 1 - opens}, F.sum), [KEY, "slice"]).select(
