@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from voltlake.operators import keys as K
+from voltlake.operators import loading as LD
 from voltlake.operators import quality as Q
 from voltlake.plans import billing, generate, jobs, layout, quality, reports
 from voltlake.schema import SCHEMAS
@@ -287,6 +288,17 @@ def test_profile_reads_rows_once_per_column_without_copying_them(spark):
     }
 
 
+def test_rows_stay_in_place_where_few_references_are_missing(spark):
+    """Tickets of connectors 0 to 4, of which only 0 to 3 are known."""
+    tickets = spark.range(2_000_000).select(F.col("id").alias("ticket_id"), (F.col("id") % 5).alias("connector_id"))
+    known = spark.range(4).withColumnRenamed("id", "connector_id")
+    flagged = LD.flag_rows(tickets, "maintenance_tickets", {"tickets_connector": known},
+                           required=[], domains=False, bounds=False, keys=False)
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    got = LD.quarantined(flagged).groupBy("connector_id", "rules").count().collect()
+    assert [tuple(r) for r in got] == [(4, ["foreign_key:tickets_connector"], 400_000)]
+
+
 def test_closing_readings_are_not_gathered_by_one_task(spark, monkeypatch):
     """The first sessions are picked by number: a limit would bring them all to one task."""
     plans, number = [], K.assign_surrogate_keys
