@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,22 @@ def test_token_ids_equal_the_tokenizers_library_and_decode_back(spark, odd):
     assert all(r["back"] == (r["text"] or "") for r in back) and len(back) == len(ODD)
 
 
+def test_encoding_holds_no_object_for_every_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pair_bpe.VOCABULARY)
+    encoder = pair_bpe.PairEncoder(pair_bpe.read_vocabulary(path))
+    rng = random.Random(5)
+    texts = [words(rng, 400, 20_000) for _ in range(1000)]
+    tracemalloc.start()
+    try:
+        ids = encoder.encode_group(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [encoder.decode(x).decode() for x in ids] == texts
+    # 400,000 words: as Python strings they alone would take over 20 MB.
+    assert most - sum(map(len, ids)) < 20e6
+
+
 def test_transcripts_give_back_turns_that_look_like_marks(spark):
     rng = random.Random(4)
     parts = ["<", "|", ">", "\\", "end", "turn ", "<|end|>\n", "<|turn user|>", "x", "\n"]

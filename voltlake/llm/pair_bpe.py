@@ -6,6 +6,9 @@ symbols that the vocabulary can merge to all places where it stands. Merges
 are then applied to all pieces at once, in ascending rank: take the places of
 the lowest rank, merge them, and enter the new neighbour pairs that arise.
 
+Words and their ids are kept end to end in Arrow columns, and new words are
+merged some ten thousand at a time, so a worker's memory stays small.
+
 The vocabulary is a byte-level BPE file in the JSON form of the ``tokenizers``
 library. It is read where the job is started and sent to the tasks; its size
 doesn't depend on the data.
@@ -16,9 +19,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
@@ -28,8 +32,9 @@ VOCABULARY = "byte_bpe_50k.json"
 # The split pattern of byte-level vocabularies, first into runs that end before white space.
 CHUNK = r" ?\S+|\s+(?!\S)|\s+"
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-GROUP_CHARS = 12 << 20
-KNOWN_CHUNKS = 700_000
+GROUP_CHARS = 2 << 20
+NEW_CHUNKS = 1 << 15
+KNOWN_CHUNKS = 350_000
 NEVER = 1 << 30
 
 
@@ -83,7 +88,8 @@ class PairEncoder:
         self.pieces = regex.compile(PIECE).findall
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array(list(self.special), pa.string())
+        self.ids = pa.array([x.to_bytes(4, "little") for x in self.special.values()], pa.binary())
 
     def rank_of(self, left, right):
         """The merge rank of each pair of symbols, ``NEVER`` where there is none."""
@@ -165,36 +171,51 @@ class PairEncoder:
         # Only single spaces and line breaks, all between words: cut before and after them.
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
-    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+    def _pieces(self, chunk: str) -> list[str]:
+        word = chunk[1:] if chunk.startswith(" ") else chunk
+        return [chunk] if word.isascii() and word.isalpha() else self.pieces(chunk)
+
+    def _learn(self, chunks: list[str]) -> pa.Array:
         """The ids of each chunk as little-endian 32-bit numbers."""
-        split = {chunk: self.pieces(chunk) for chunk in chunks}
-        distinct = sorted({piece for pieces in split.values() for piece in pieces})
+        split = [self._pieces(chunk) for chunk in chunks]
+        distinct = list({piece for pieces in split for piece in pieces})
         if not distinct:
-            return {}
+            return pa.array([b""] * len(chunks), pa.binary())
         symbols, sizes = self.merge_all([piece.encode() for piece in distinct])
         ids, ends = symbols.astype("<u4").tobytes(), (4 * self.np.cumsum(sizes)).tolist()
         of = {piece: ids[start:end] for piece, start, end in zip(distinct, [0, *ends], ends)}
-        return {chunk: b"".join([of[piece] for piece in pieces]) for chunk, pieces in split.items()}
+        return pa.array([b"".join([of[piece] for piece in pieces]) for pieces in split], pa.binary())
 
-    def _parts(self, text: str) -> list[tuple[bytes, list[str]]]:
-        """Special tokens and the chunks of the text around them."""
-        parts = []
+    def _words(self, text: str) -> pa.Array:
+        """The special tokens in the text and the chunks around them."""
+        words = []
         for k, part in enumerate(self.marks.split(text) if self.marks else [text]):
-            parts.append((self.special[part].to_bytes(4, "little"), []) if k % 2 else (b"", self.chunks(part)))
-        return parts
+            words += [part] if k % 2 else self.chunks(part)
+        return pa.array(words, pa.string())
 
     def encode_group(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian 32-bit numbers."""
-        split = [self._parts(text) for text in texts]
-        new = set(chain.from_iterable(chunks for parts in split for _, chunks in parts)).difference(self.known)
-        full = len(self.known) + len(new) > KNOWN_CHUNKS
-        self.known |= self._learn(new)
-        ids_of = self.known.__getitem__
-        encoded = [b"".join([mark + b"".join(map(ids_of, chunks)) for mark, chunks in parts]) for parts in split]
-        if full:
-            for chunk in new:
-                del self.known[chunk]
-        return encoded
+        np = self.np
+        words = [self._words(text) for text in texts]
+        ends = np.cumsum([0, *map(len, words)])
+        coded = pa.concat_arrays([self.known[:0], *words]).dictionary_encode()
+        del words
+        distinct = coded.dictionary
+        # Where each distinct word stands among the known ones; new ones follow them.
+        found = pc.index_in(self.known, value_set=distinct)
+        place = np.full(len(distinct), -1)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        unknown = np.flatnonzero(place < 0)
+        place[unknown] = len(self.known) + np.arange(len(unknown))
+        new = distinct.take(pa.array(unknown))
+        slices = [new[at : at + NEW_CHUNKS] for at in range(0, len(new), NEW_CHUNKS)]
+        ids = pa.concat_arrays([self.ids, *[self._learn(part.to_pylist()) for part in slices]])
+        if len(self.known) + len(new) <= KNOWN_CHUNKS:
+            self.known, self.ids = pa.concat_arrays([self.known, new]), ids
+        encoded = ids.take(pa.array(place[coded.indices.to_numpy()]))
+        bounds = np.frombuffer(encoded.buffers()[1], np.int32)[ends].tolist() if len(encoded) else [0] * len(ends)
+        data = encoded.buffers()[2]
+        return [data[start:end].to_pybytes() if end > start else b"" for start, end in zip(bounds, bounds[1:])]
 
     def decode(self, ids: bytes) -> bytes:
         """The text of token ids, special tokens included."""
